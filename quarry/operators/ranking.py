@@ -70,18 +70,18 @@ def with_positions(
         .orderBy("_part")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_used").over(offset_w), F.lit(0)))
-    offsets = offsets.drop("_used")
-
-    keys = [parted["_part"] == offsets["_part"]] + [
-        parted[g].eqNullSafe(offsets[g]) for g in group_by
-    ]
-    joined = parted.join(offsets, keys, "inner").select(
-        parted["*"], offsets["_offset"]
+    offsets = sizes.select(
+        F.col("_part").alias("_o_part"),
+        *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(group_by)],
+        F.coalesce(F.sum("_used").over(offset_w), F.lit(0)).alias("_offset"),
     )
+    keys = [F.col("_part") == F.col("_o_part")] + [
+        F.col(g).eqNullSafe(F.col(f"_o_{i}")) for i, g in enumerate(group_by)
+    ]
+    joined = parted.join(offsets, keys, "inner")
     return joined.withColumn(
         out, (F.col("_local") + F.col("_offset") + F.lit(start - 1)).cast("long")
-    ).drop("_part", "_local", "_offset")
+    ).drop("_part", "_local", "_offset", "_o_part", *[f"_o_{i}" for i in range(len(group_by))])
 
 
 def exact_quantiles(
@@ -116,11 +116,14 @@ def exact_quantiles(
         *group_by, "prob", "n", "_h", "_lo",
         F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"),
     )
-    keys = [need["_pos"] == pos["_pos"]] + [need[g].eqNullSafe(pos[g]) for g in group_by]
-    picked = need.join(pos, keys, "inner").select(
-        *[need[g] for g in group_by], need["prob"], need["n"], need["_h"], need["_lo"],
-        need["_pos"], pos["_v"],
+    found = pos.select(
+        *[F.col(g).alias(f"_f_{i}") for i, g in enumerate(group_by)],
+        F.col("_pos").alias("_f_pos"), F.col("_v"),
     )
+    keys = [F.col("_pos") == F.col("_f_pos")] + [
+        F.col(g).eqNullSafe(F.col(f"_f_{i}")) for i, g in enumerate(group_by)
+    ]
+    picked = need.join(found, keys, "inner")
     agg = picked.groupBy(*group_by, "prob", "n", "_h", "_lo").agg(
         F.min_by("_v", "_pos").alias("_vlo"), F.max_by("_v", "_pos").alias("_vhi")
     )
