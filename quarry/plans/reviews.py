@@ -514,3 +514,10 @@ UNION ALL SELECT 'macro avg', NULL, NULL, NULL, sum(support), avg(precision), av
 UNION ALL SELECT 'weighted avg', NULL, NULL, NULL, sum(support),
   sum(precision * support) / sum(support), sum(recall * support) / sum(support),
   sum(f1 * support) / sum(support) FROM f"""
+
+
+def embedding_low_rank_job(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    """Truncated SVD summary of the embedding matrix (rows as given, not
+    centred)."""
+    from quarry.operators.vectors import low_rank_summary
+    return low_rank_summary(load(spark, base_dir, "embeddings"), "embedding", k)
