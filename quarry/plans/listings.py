@@ -322,7 +322,8 @@ def regression_scores(df: DataFrame, keys: Sequence[str], y: str = "y", p: str =
     r2c = F.when((F.col("_sst") > 0) & (F.col("_spp") > 0),
                  F.col("_syp") ** 2 / (F.col("_sst") * F.col("_spp")))
     return g.select(*keys, "n", "mse", F.sqrt("mse").alias("rmse"), "mae",
-                    F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
+                    # Rounded at 1e-12 so a constant prediction at the mean scores 0.
+                    F.round(F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")), 12).alias("r2"),
                     r2c.alias("r2_cor"))
 
 
