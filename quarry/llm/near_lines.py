@@ -26,8 +26,9 @@ from quarry.llm.expressions import bind
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-#: Characters that are hashed at a time.
-BLOCK_CHARS = 1 << 20
+#: Texts that are cut into lines and characters that are hashed at a time, to bound memory.
+TEXTS_AT_ONCE = 1000
+BLOCK_CHARS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -103,17 +104,26 @@ def _buckets(docs: DataFrame, shingles: Shingles) -> DataFrame:
     """(``bucket``, ``line``) for every band of every line; copies within a batch count once."""
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = {line for text in batch["text"] if text is not None for line in text.split("\n")}
-            lines = [line for line in lines if len(line.split()) >= shingles.min_words]
-            while lines:
-                size, n = 0, 0
-                while n < len(lines) and size < BLOCK_CHARS:
-                    size += len(lines[n])
-                    n += 1
-                block, lines = lines[:n], lines[n:]
-                marks = np.array([xxhash.xxh64_intdigest(line, 42) for line in block], np.uint64).view(np.int64)
-                keys = band_keys(block, shingles)
-                yield pd.DataFrame({"bucket": keys.ravel(), "line": np.repeat(marks, keys.shape[1])})
+            for k in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch["text"].iloc[k:k + TEXTS_AT_ONCE]
+                lines = {line for text in texts if text is not None for line in text.split("\n")}
+                yield from map(keyed, blocks([line for line in lines if len(line.split()) >= shingles.min_words]))
+
+    def blocks(lines: list[str]) -> Iterator[list[str]]:
+        block, size = [], 0
+        for line in lines:
+            block.append(line)
+            size += len(line)
+            if size >= BLOCK_CHARS:
+                yield block
+                block, size = [], 0
+        if block:
+            yield block
+
+    def keyed(block: list[str]) -> pd.DataFrame:
+        marks = np.array([xxhash.xxh64_intdigest(line, 42) for line in block], np.uint64).view(np.int64)
+        keys = band_keys(block, shingles)
+        return pd.DataFrame({"bucket": keys.ravel(), "line": np.repeat(marks, keys.shape[1])})
 
     return docs.select("text").mapInPandas(place, "bucket bigint, line bigint")
 

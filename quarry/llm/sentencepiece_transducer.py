@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Entries of each memory of a worker; a full one starts anew.
-MEMORY = 500_000
+MEMORY = 200_000
 #: Longer units are not remembered.
 LONG_UNIT = 40
 #: Texts whose units are encoded together.
-TEXTS_AT_ONCE = 4000
+TEXTS_AT_ONCE = 1000
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 

@@ -26,6 +26,8 @@ from quarry.llm.near_lines import MULTIPLIER
 MIN_WORDS = 50
 #: Words that are hashed at a position.  Of MIN_WORDS - PREFIX + 1 positions in a row one is an entry.
 PREFIX = 20
+#: Positions of a text that are searched at a time.
+BLOCK = 1 << 16
 
 
 def entries(text: str | None, min_words: int = MIN_WORDS, prefix: int = PREFIX) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,10 +42,11 @@ def entries(text: str | None, min_words: int = MIN_WORDS, prefix: int = PREFIX)
         hashes = hashes * MULTIPLIER + marks[k:k + len(hashes)]
     hashes = (hashes ^ hashes >> np.uint64(31)) * MULTIPLIER
     around = min_words - prefix + 1
-    chosen = np.unique(np.concatenate([
-        k + sliding_window_view(part, around).argmin(axis=1)
-        for k in range(0, len(hashes) - around + 1, 1 << 16)
-        if len(part := hashes[k:k + (1 << 16) + around - 1]) >= around]))
+    chosen = []
+    for k in range(0, len(hashes) - around + 1, BLOCK):
+        smallest = sliding_window_view(hashes[k:k + BLOCK + around - 1], around).argmin(axis=1)
+        chosen.append(k + np.arange(len(smallest)) + smallest)
+    chosen = np.unique(np.concatenate(chosen))
     after = np.concatenate((hashes, np.zeros(prefix, np.uint64)))[chosen + prefix]
     return chosen, hashes[chosen].view(np.int64), after.view(np.int64)
 

@@ -88,7 +88,7 @@ def _learn_dictionaries(training: DataFrame) -> tuple[bytes, bytes]:
     rest = F.col("t") + F.col("o") - expected
     ratio = 2 * (F.col("t") * F.log(F.col("t") / expected)
                  + F.when(F.col("o") > 0, F.col("o") * F.log(F.col("o") / rest)).otherwise(0.0))
-    typical = counts.where((F.col("t") > 5 * expected) & (ratio >= MIN_RATIO)).select("part")
+    typical = counts.where((F.col("t") * total[1] > 5 * F.col("o") * total[0]) & (ratio >= MIN_RATIO)).select("part")
     toxic = sequences.join(typical, "part", "left_semi").select("word", "t", "o").distinct().where("t > o")
 
     def dictionary(chosen: DataFrame, by: str, limit: int, size: int) -> bytes:
