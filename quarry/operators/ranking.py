@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 ColumnLike = str | Column
 
 
@@ -55,7 +57,9 @@ def with_positions(
     )
     local_w = Window.partitionBy("_part", *group_by).orderBy(*order_cols)
     fn = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}[how]
-    parted = parted.withColumn("_local", fn().over(local_w))
+    # Written once: Spark samples the range bounds anew whenever the rows are
+    # computed again, and numbering and counting must see the same partitions.
+    parted = cut_lineage(parted.withColumn("_local", fn().over(local_w)))
 
     # Per (partition, group): how many positions the partition consumes.
     if how == "dense_rank":
