@@ -35,14 +35,14 @@ MAX_LOST = 0.5
 def failed_line(line: Column, n_symbols: Column) -> Column:
     """Whether a line is removed, given how many symbols it has.
 
-    It fails when more than a tenth of its characters are symbols, when it has
+    It fails when more than one in twenty of its characters is a symbol, when it has
     letters but no small one (shouting), when it is short and reads like a menu
     or page boilerplate, or when it is long and has no sentence mark at all.
     """
     n_chars = F.length(line)
     small_print = F.lower(line)
     return (
-        (n_symbols * 10 > n_chars)
+        (n_symbols * 20 > n_chars)
         | ((n_chars >= 10) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}"))
         | ((n_chars <= 200) & (line.rlike(NAVIGATION) | small_print.rlike(BOILERPLATE)))
         | ((n_chars >= 60) & ~F.right(line, F.lit(4)).rlike(SENTENCE_END) & ~line.rlike(r"[.!?]\s"))
