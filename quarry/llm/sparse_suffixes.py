@@ -3,9 +3,10 @@
 A full suffix array of a corpus has one entry per word.  Here only suffixes at
 minimisers are kept: positions whose next words have the smallest hash of their
 neighbourhood.  The choice depends on the words alone, so a passage that two
-documents share has the same entry in both.  The entries are sorted, neighbours
-that begin alike are compared, and each match is extended left and right, word
-by word, to its full length.
+documents share has the same entry in both.  Entries whose words occur once are
+dropped, the others are sorted, each is compared with its neighbour and with the
+first that reads alike, and each match is extended left and right to its full
+length.
 """
 
 from __future__ import annotations
@@ -31,11 +32,16 @@ BLOCK = 1 << 16
 
 
 def entries(text: str | None, min_words: int = MIN_WORDS, prefix: int = PREFIX) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser positions of a text, the hash of the words there, and that of the words after them."""
+    """Minimiser positions of a text, the hash of the words there, and hashes of the words around them.
+
+    Each column of the last is over ``2 * prefix`` words that begin at another
+    distance before the position (0 where the text doesn't reach so far).  Two
+    texts with ``min_words`` words in common agree in one of them.
+    """
+    before = np.array([*range(0, prefix, max(1, min_words - 2 * prefix)), prefix])
     words = (text or "").split()
-    none = np.zeros(0, np.int64)
     if len(words) < min_words:
-        return none, none, none
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, len(before)), np.int64)
     marks = np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64)
     hashes = np.zeros(len(words) - prefix + 1, np.uint64)
     for k in range(prefix):
@@ -47,25 +53,40 @@ def entries(text: str | None, min_words: int = MIN_WORDS, prefix: int = PREFIX)
         smallest = sliding_window_view(hashes[k:k + BLOCK + around - 1], around).argmin(axis=1)
         chosen.append(k + np.arange(len(smallest)) + smallest)
     chosen = np.unique(np.concatenate(chosen))
-    after = np.concatenate((hashes, np.zeros(prefix, np.uint64)))[chosen + prefix]
-    return chosen, hashes[chosen].view(np.int64), after.view(np.int64)
+    start = chosen[:, None] - before
+    inside = (start >= 0) & (start + prefix < len(hashes))
+    start = np.where(inside, start, 0)
+    wide = (hashes[start] ^ hashes[start] >> np.uint64(29)) * MULTIPLIER + hashes[np.where(inside, start + prefix, 0)]
+    wide = np.where(inside, wide + before.astype(np.uint64), np.uint64(0))
+    return chosen, hashes[chosen].view(np.int64), wide.view(np.int64)
+
+
+def alike(left: np.ndarray, right: np.ndarray) -> int:
+    """How many numbers two arrays have in common at their beginning."""
+    length, k, step = min(len(left), len(right)), 0, 64
+    while k < length:
+        end = min(k + step, length)
+        differ = left[k:end] != right[k:end]
+        if differ.any():
+            return k + int(differ.argmax())
+        k, step = end, step * 2
+    return length
 
 
 def extend(words: list[str], others: list[str], seeds: list[tuple[int, int]], min_words: int) -> list[list[int]]:
-    """Spans [start, end) of ``words`` equal to ``others`` around the seeds, of ``min_words`` or more."""
+    """Spans [start, end) of ``words`` equal to ``others`` around the seeds, of ``min_words`` or more, merged."""
+    numbers = {word: k for k, word in enumerate(dict.fromkeys(others))}
+    left = np.array([numbers.get(word, -1) for word in words], np.int32)
+    right = np.array([numbers[word] for word in others], np.int32)
     found, reached = [], {}
     for i, j in sorted(seeds):
         if reached.get(i - j, -1) > i:
             continue
-        start, end = 0, 0
-        while start < min(i, j) and words[i - start - 1] == others[j - start - 1]:
-            start += 1
-        while end < min(len(words) - i, len(others) - j) and words[i + end] == others[j + end]:
-            end += 1
-        reached[i - j] = i + end
-        if start + end >= min_words:
-            found.append([i - start, i + end])
-    return found
+        start = i - alike(left[:i][::-1], right[:j][::-1])
+        end = reached[i - j] = i + alike(left[i:], right[j:])
+        if end - start >= min_words:
+            found.append([start, end])
+    return union(found)
 
 
 def union(spans: list[list[int]]) -> list[list[int]]:
@@ -90,25 +111,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
 
+    id_type = docs.schema[id_col].dataType.simpleString()
+    wide = [f"wide{k}" for k in range(entries(None, min_words, prefix)[2].shape[1])]
+
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k in range(0, len(batch), 1000):
                 part = batch.iloc[k:k + 1000]
                 parts = [entries(text, min_words, prefix) for text in part["text"]]
                 sizes = [len(p[0]) for p in parts]
-                at, key, after = (np.concatenate([p[n] for p in parts]) for n in range(3))
+                at, key, around = (np.concatenate([p[n] for p in parts]) for n in range(3))
                 yield pd.DataFrame({"id": part["id"].repeat(sizes).to_numpy(), "doc": np.repeat(part["doc"].to_numpy(), sizes),
-                                    "at": at, "key": key, "after": after})
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    array = keyed.mapInPandas(suffixes, f"id {id_type}, doc bigint, at bigint, key bigint, after bigint")
-    array = array.select("key", "after", F.struct("id", "doc", "at").alias("place"))
-    alike = Window.partitionBy("key")
-    neighbours = array.select(
-        "place", F.min("place").over(alike).alias("first"),
-        F.lag("place").over(alike.orderBy("after", "place")).alias("before"))
+                                    "at": at, "key": key, **dict(zip(wide, around.T, strict=True))})
+
+    array = save(keyed.mapInPandas(suffixes, f"id {id_type}, doc bigint, at int, key bigint, "
+                                   + ", ".join(f"{name} bigint" for name in wide)), "suffixes")
+    repeated = array.groupBy("key").count().where("count > 1").select("key")
+    array = save(array.join(repeated, "key", "left_semi").select(
+        F.struct("id", "doc", "at").alias("place"), F.explode(F.array(*wide)).alias("key")).where("key <> 0"), "repeated")
+    firsts = array.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+    # Ranges of the sorted array, not keys, are dealt to tasks, so that a frequent passage is spread over many.
+    # At the border of two ranges an entry has no neighbour, only the first one of its key.
+    ranges = array.join(firsts.drop("last"), "key").repartitionByRange("key", "place").withColumn("range", F.spark_partition_id())
+    before = F.lag(F.struct("key", "place")).over(Window.partitionBy("range").orderBy("key", "place"))
+    neighbours = ranges.select("place", "first", F.when(before["key"] == F.col("key"), before["place"]).alias("before"))
     pairs = neighbours.select("place", F.explode(F.array("first", "before")).alias("other")).where("place.doc <> other.doc")
-    pairs = pairs.select(F.greatest("place", "other").alias("x"), F.least("place", "other").alias("y"))
+    pairs = pairs.select(F.col("place").alias("x"), F.col("other").alias("y"))
     seeds = save(pairs.groupBy(F.col("x.doc").alias("doc"), F.col("y.doc").alias("other")).agg(
         F.collect_set(F.struct(F.col("x.at").alias("i"), F.col("y.at").alias("j"))).alias("seeds")), "seeds")
 

@@ -107,6 +107,26 @@ def test_repeated_passages_match_a_plain_search(spark):
         assert covered == hit
 
 
+def test_a_word_repeated_many_times_is_one_passage(spark):
+    own = [words(60, 40 + k) for k in range(3)]
+    texts = [own[0] + ["so"] * 3000, ["so"] * 20000 + own[1], own[2] + ["so"] * 49]
+    rows = {r.doc_id: r for r in sparse_suffixes.repeated_passages(frame(spark, [" ".join(t) for t in texts])).collect()}
+    assert [[tuple(s) for s in rows[k].spans] for k in range(3)] == [[], [(0, 20000)], []]
+
+
+def test_extension_equals_a_plain_comparison():
+    source = random.Random(4)
+    for _ in range(200):
+        a, b = (source.choices("xy", k=source.randint(1, 90)) for _ in range(2))
+        i, j = source.randrange(len(a)), source.randrange(len(b))
+        start, end = i, i
+        while start and start - i + j and a[start - 1] == b[start - 1 - i + j]:
+            start -= 1
+        while end < len(a) and end - i + j < len(b) and a[end] == b[end - i + j]:
+            end += 1
+        assert sparse_suffixes.extend(a, b, [(i, j)], 3) == ([[start, end]] if end - start >= 3 else [])
+
+
 def test_pipeline_stages_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(150)
     for _, stage in corpus_pipeline.STAGES[1:]:
