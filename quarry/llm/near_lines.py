@@ -6,7 +6,8 @@
    by the exact Jaccard similarity of their shingles, which joins a group of
    copies with two comparisons a line instead of all pairs.
 3. Components of these links are formed.  Where a bucket still holds several
-   components, lines outside the first one's are compared with all others.
+   components, each line outside the largest is compared with more and more
+   lines of the bucket, until it joins that component or has met them all.
 4. One occurrence of each component, the first, is kept.
 """
 
@@ -29,6 +30,8 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Texts that are cut into lines and characters that are hashed at a time, to bound memory.
 TEXTS_AT_ONCE = 1000
 BLOCK_CHARS = 1 << 17
+#: Lines of a bucket that a line outside the largest component meets in the first step, and the factor from step to step.
+REACH = 8
 
 
 @dataclass(frozen=True)
@@ -147,26 +150,37 @@ def near_groups(docs: DataFrame, lines: DataFrame, shingles: Shingles) -> DataFr
     ordered = Window.partitionBy("bucket").orderBy("line")
     members = save(_buckets(docs, shingles).select(
         "bucket", "line", F.first("line").over(ordered).alias("head"), F.lag("line").over(ordered).alias("before"),
+        F.dense_rank().over(ordered).alias("at"),
     ).where("line <> head and line <> before"), "buckets")
     wanted = members.select(F.explode(F.array("line", "head")).alias("line")).distinct()
     texts = save(lines.select("line", "text").join(wanted, "line", "left_semi").groupBy("line").agg(
         F.first("text").alias("text")), "lines")
     tried = members.select("line", F.explode(F.array("head", "before")).alias("other"))
-    tried = save(tried.select(F.greatest("line", "other").alias("a"), F.least("line", "other").alias("b")).distinct(), "pairs")
-    links = save(_similar(tried, texts, shingles), "links")
-    groups = save(connected_components(links), "groups")
-
-    own = groups.select(F.col("node").alias("line"), F.col("component").alias("own"))
-    heads = groups.select(F.col("node").alias("head"), F.col("component").alias("theirs"))
-    placed = members.join(own, "line", "left").join(heads, "head", "left").select(
-        "bucket", "line", F.coalesce("own", "line").alias("own"), F.coalesce("theirs", "head").alias("theirs"))
-    placed = save(placed, "placed")
-    apart = placed.where("own <> theirs")
-    rest = apart.select("bucket", F.col("line").alias("x"), F.col("own").alias("mine")).join(
-        placed.select("bucket", F.col("line").alias("y"), F.col("own").alias("yours")), "bucket").where("mine <> yours")
-    rest = rest.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = save(_similar(rest, texts, shingles), "links")
-    return groups if more.isEmpty() else connected_components(links.unionByName(more))
+    tried = tried.select(F.greatest("line", "other").alias("a"), F.least("line", "other").alias("b")).distinct()
+    groups = save(connected_components(_similar(tried, texts, shingles)), "groups")
+
+    heads = members.where("at = 2").select("bucket", F.col("head").alias("line"), F.lit(1).alias("at"))
+    places = members.select("bucket", "line", "at").unionByName(heads)
+    met, reach = 1, REACH
+    while True:
+        placed = save(places.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
+            "bucket", "line", "at", F.coalesce("component", "line").alias("own")), "placed")
+        largest = placed.groupBy("bucket", "own").count().groupBy("bucket").agg(
+            F.max_by("own", F.struct("count", "own")).alias("main"), F.sum("count").alias("n"))
+        apart = placed.join(largest.where((F.col("n") > met) & (F.col("n") > 2)), "bucket").where("own <> main")
+        if apart.isEmpty():
+            return groups
+        # The lines of a bucket stand in a ring; each one apart meets those from ``met`` places on.
+        ahead = F.explode(F.sequence(F.lit(met), F.least(F.lit(met + reach), F.col("n")).cast("int") - 1))
+        meetings = apart.select("bucket", F.col("line").alias("x"), F.col("own").alias("mine"), "at", "n", ahead.alias("ahead")).select(
+            "bucket", "x", "mine", ((F.col("at") - 1 + F.col("ahead")) % F.col("n") + 1).cast("int").alias("at"))
+        pairs = meetings.join(placed, ["bucket", "at"]).where("mine <> own").select(
+            F.greatest("x", "line").alias("a"), F.least("x", "line").alias("b")).distinct()
+        more = save(_similar(pairs, texts, shingles), "links")
+        if not more.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = save(connected_components(known.unionByName(more)), "groups")
+        met, reach = met + reach, reach * REACH
 
 
 def remove_repeated(docs: DataFrame, shingles: Shingles, id_col: str, text_col: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from quarry.llm import line_dedup, passage_dedup, simhash, sparse_suffixes
+from quarry.llm import line_dedup, near_lines, passage_dedup, simhash, sparse_suffixes
 from quarry.llm.components import connected_components
 
 SYLLABLES = [a + b for a in "bdfgklmnprstv" for b in "aeiou"]
@@ -81,6 +83,28 @@ def test_a_large_group_of_near_copies_becomes_one(spark):
     assert line_dedup.remove_repeated_lines(frame(spark, texts)).where("text <> ''").count() == 1
 
 
+def test_groups_equal_those_of_all_pairs(spark):
+    source, base = random.Random(12), words(70, 13)
+    texts = []
+    for _ in range(70):
+        copy = list(base)
+        for k in source.sample(range(70), source.randint(1, 4)):
+            copy[k] = "other"
+        texts.append(" ".join(copy))
+    shingles = near_lines.Shingles(size=5, words=True, bands=60, rows=1)  # so loose that all copies meet
+    sets = [shingles.of(text) for text in texts]
+    expected = list(range(70))
+    for _ in range(70):
+        expected = [min(expected[b] for b in range(70) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])) for a in range(70)]
+    lines = frame(spark, texts).select("text", F.xxhash64("text").alias("line"))
+    number = {r.line: texts.index(r.text) for r in lines.collect()}
+    found = {}
+    for r in near_lines.near_groups(frame(spark, texts), lines.distinct(), shingles).collect():
+        found.setdefault(r.component, set()).add(texts[number[r.node]])
+    groups = {frozenset(texts[a] for a in range(70) if expected[a] == e) for e in set(expected)}
+    assert {frozenset(g) for g in found.values()} == {g for g in groups if len(g) > 1}
+
+
 def test_passages_stay_once(spark):
     passage, own = " ".join(words(60, 7)), [" ".join(words(30, 10 + k)) for k in range(4)]
     changed = passage.replace(passage.split()[30], "changed", 1)
