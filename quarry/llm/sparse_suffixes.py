@@ -108,6 +108,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Documents are ordered by id, then by a hash of their text, so one copy of every
     passage has no span.  Null, empty and short texts have none.  Repeated rows
     (same id and text) count as one document and are treated alike.
+    A passage barely longer than ``min_words`` can be missed where still earlier
+    documents share only the ``2 * prefix`` words around its entries.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
 
