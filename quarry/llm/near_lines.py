@@ -5,9 +5,10 @@
 2. In each bucket a line is compared with the first and with the previous one,
    by the exact Jaccard similarity of their shingles, which joins a group of
    copies with two comparisons a line instead of all pairs.
-3. Components of these links are formed.  Where a bucket still holds several
-   components, each line outside the largest is compared with more and more
-   lines of the bucket, until it joins that component or has met them all.
+3. Components of these links are formed.  In each bucket one line of the largest
+   is the anchor.  Where a bucket still holds several components, each line
+   outside the anchor's is compared with more and more lines of the bucket,
+   until it joins that component or has met them all.
 4. One occurrence of each component, the first, is kept.
 """
 
@@ -30,7 +31,7 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Texts that are cut into lines and characters that are hashed at a time, to bound memory.
 TEXTS_AT_ONCE = 1000
 BLOCK_CHARS = 1 << 17
-#: Lines of a bucket that a line outside the largest component meets in the first step, and the factor from step to step.
+#: Lines of a bucket that a line outside the anchor's component meets in the first step, and the factor from step to step.
 REACH = 8
 
 
@@ -161,13 +162,17 @@ def near_groups(docs: DataFrame, lines: DataFrame, shingles: Shingles) -> DataFr
 
     heads = members.where("at = 2").select("bucket", F.col("head").alias("line"), F.lit(1).alias("at"))
     places = members.select("bucket", "line", "at").unionByName(heads)
-    met, reach = 1, REACH
+    met, reach, anchors = 1, REACH, None
     while True:
         placed = save(places.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
             "bucket", "line", "at", F.coalesce("component", "line").alias("own")), "placed")
-        largest = placed.groupBy("bucket", "own").count().groupBy("bucket").agg(
-            F.max_by("own", F.struct("count", "own")).alias("main"), F.sum("count").alias("n"))
-        apart = placed.join(largest.where((F.col("n") > met) & (F.col("n") > 2)), "bucket").where("own <> main")
+        if anchors is None:
+            sizes = placed.groupBy("bucket", "own").agg(F.count("*").alias("count"), F.min("at").alias("at"))
+            anchors = save(sizes.groupBy("bucket").agg(
+                F.max_by("at", F.struct("count", "own")).alias("at"), F.sum("count").alias("n")).where("n > 2"), "anchors")
+        # Components only grow, so a line apart from the anchor now was apart in every earlier step and met its share.
+        main = placed.join(anchors.where(F.col("n") > met), ["bucket", "at"]).select("bucket", F.col("own").alias("main"), "n")
+        apart = placed.join(main, "bucket").where("own <> main")
         if apart.isEmpty():
             return groups
         # The lines of a bucket stand in a ring; each one apart meets those from ``met`` places on.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -105,6 +106,21 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {frozenset(g) for g in found.values()} == {g for g in groups if len(g) > 1}
 
 
+def test_a_link_into_a_component_that_outgrows_the_largest_is_found(spark):
+    # Twelve lines of one bucket, in the order of their hashes; only 3-5 joins 1 to 4 with 5 to 10.
+    links = [(1, 2), (2, 3), (3, 4), (5, 6), (6, 7), (8, 9), (9, 10), (6, 9), (3, 5), (11, 11), (12, 12)]
+    shingles = near_lines.Shingles(size=1, words=True, bands=1, rows=1, similarity=0.2)
+    parts = {k: [f"w{a}x{b}x{n}" for a, b in links if k in (a, b) for n in range(4)] for k in range(1, 13)}
+    every = " ".join(word for part in parts.values() for word in part)
+    shared = next(w for w in (f"s{k}" for k in range(10000))
+                  if near_lines.band_keys([w], shingles)[0, 0] == near_lines.band_keys([f"{w} {every}"], shingles)[0, 0])
+    slot = lambda text: ((xxhash.xxh64_intdigest(text, 42) + 2**63) % 2**64) * 12 // 2**64 + 1
+    texts = [next(t for t in (" ".join([shared, *parts[k]]) + " " * n for n in range(1000)) if slot(t) == k) for k in parts]
+    lines = frame(spark, texts).select("text", F.xxhash64("text").alias("line"))
+    groups = near_lines.near_groups(frame(spark, texts), lines, shingles).collect()
+    assert len(groups) == 10 and len({r.component for r in groups}) == 1
+
+
 def test_passages_stay_once(spark):
     passage, own = " ".join(words(60, 7)), [" ".join(words(30, 10 + k)) for k in range(4)]
     changed = passage.replace(passage.split()[30], "changed", 1)
