@@ -1,7 +1,7 @@
 """Main text of web pages, by the container paths that the pages of a host agree on.
 
-Every page scores its containers by the text in them and votes for the path of
-the best one, written as tags with generalised classes.  Spark counts the votes
+Every page votes for the path of the deepest container that holds nearly all of
+its visible text, written as tags with generalised classes.  Spark counts the votes
 of each host, and all of its pages are extracted again from the winning path.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections import defaultdict
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +30,25 @@ FURNITURE_CLASS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|promo|side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?"
     r"|footer|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|comments?|disqus|respond|share|sharing|social"
     r"|related|recommended|widget|masthead|site-header|top-?bar)(?:$|[\s_-])", re.I)
+#: The share of a page's visible text that its main container holds at least.
+NEARLY_ALL = 0.95
 
 
 def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text, each with the path of the containers around it, without furniture."""
-    stack: list[tuple[str, str, bool]] = []  # tag, step of the path, hidden
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    """The page's blocks of text, each with the path of the containers around it, without furniture.
+
+    A container whose class speaks of furniture is none if it holds most of the
+    text, unless an article stands apart from it.
+    """
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, step of the path, hidden, places of doubtful containers
+    blocks: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
     parts: list[str] = []
+    in_article: set[int] = set()
 
     def close_block() -> None:
         text = " ".join(entities.unescape("".join(parts)).split())
         if text and not (stack and stack[-1][2]):
-            blocks.append((tuple(step for _, step, _ in stack), text))
+            blocks.append((tuple(step for _, step, _, _ in stack), text, stack[-1][3] if stack else ()))
         parts.clear()
 
     end = 0
@@ -62,22 +69,34 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         elif not tag[4].endswith("/"):
             named = " ".join(a or b or c for a, b, c in CLASSES.findall(tag[4]))
             inside = any(step[0] in ("article", "main") for step in stack)
-            hidden = bool(stack and stack[-1][2]) or name in FURNITURE or name == "header" and not inside or (
-                name not in ("html", "body") and bool(FURNITURE_CLASS.search(named)))
+            hidden = bool(stack and stack[-1][2]) or name in FURNITURE or name == "header" and not inside
+            doubtful = stack[-1][3] if stack else ()
+            if name not in ("html", "body") and FURNITURE_CLASS.search(named):
+                doubtful += (end,)
+                if inside:
+                    in_article.add(end)
             classes = sorted(set(re.sub(r"\d+", "#", named.lower()).split()))
-            stack.append((name, ".".join([name, *classes]), hidden))
+            stack.append((name, ".".join([name, *classes]), hidden, doubtful))
     parts.append(page[end:])
     close_block()
-    return blocks
+    held = Counter()
+    for _, text, doubtful in blocks:
+        held.update(dict.fromkeys(doubtful, len(text)))
+    total = sum(len(text) for _, text, _ in blocks)
+    articles = [doubtful for path, _, doubtful in blocks if any(step.split(".")[0] in ("article", "main") for step in path)]
+    shown = {place for place, size in held.items()
+             if 2 * size > total and (place in in_article or all(place in around for around in articles))}
+    return [(path, text) for path, text, doubtful in blocks if shown.issuperset(doubtful)]
 
 
 def best_path(blocks: list[tuple[tuple[str, ...], str]]) -> str:
-    """The path of the container with the most text; what lies deeper counts half at each level."""
-    scores: dict[tuple[str, ...], float] = defaultdict(float)
+    """The path of the deepest container with nearly all of the text, but none inside an article; empty if there is none."""
+    held = Counter()
     for path, text in blocks:
-        for up in range(len(path)):
-            scores[path[: len(path) - up]] += len(text) / 2**up
-    return "/".join(max(scores, key=lambda p: (scores[p], len(p), p))) if scores else ""
+        end = next((k for k, step in enumerate(path, 1) if step.split(".")[0] == "article"), len(path))
+        held.update({path[:k]: len(text) for k in range(1, end + 1)})
+    least = NEARLY_ALL * sum(len(text) for _, text in blocks)
+    return "/".join(max((path for path, size in held.items() if size >= least), key=len, default=()))
 
 
 def text_at(blocks: list[tuple[tuple[str, ...], str]], path: str) -> str:
@@ -89,8 +108,8 @@ def text_at(blocks: list[tuple[tuple[str, ...], str]], path: str) -> str:
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``id_col``, ``url_col``, ``text`` and ``path``, where the text was found.
 
-    A page that has less than half of its best container's text at the host's
-    path is of another kind and keeps its own.  Null or empty pages have an
+    A page that doesn't have nearly all of its visible text at the host's path
+    is of another kind and keeps its own.  Null or empty pages have an
     empty text, pages without a host vote for themselves, and repeated rows stay.
     """
     @F.pandas_udf("string")
@@ -104,7 +123,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
             blocks = read_blocks(page or "")
             own = best_path(blocks)
             text = text_at(blocks, own)
-            if path and path != own and 2 * len(shared := text_at(blocks, path)) >= len(text):
+            if path and path != own and len(shared := text_at(blocks, path)) >= NEARLY_ALL * len(text_at(blocks, "")):
                 own, text = path, shared
             rows.append((text, own))
         return pd.DataFrame(rows, columns=["text", "path"])

@@ -102,6 +102,19 @@ def test_web_text_follows_the_host(spark):
     assert text[3] == text[4] == "" and text[5] == "plain text"
 
 
+def test_web_text_keeps_all_parts_of_an_article(spark):
+    intro, body = sentence(45), sentence(55, 7)
+    parts = f'<div class="intro"><p>{intro}</div><div class="body"><p>{body}</div>'
+    items = f"<p>{sentence(20)}<ul>" + f"<li>{sentence(10, 3)}" * 8 + "</ul>"
+    wrapped = f'<div class="content has-sidebar"><div class="text"><p>{intro}</div><div class="sidebar"><p>Buy</div></div>'
+    bodies = [f"<article>{parts}</article>", f"<article>{items}</article>", wrapped]
+    pages = [(10 * k + n, f"http://h{k}.org/{n}", f"<html><body><nav>Home</nav>{body}</body></html>") for k, body in enumerate(bodies) for n in range(3)]
+    text = {r.page_id: r.text for r in web_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for n in range(3):
+        assert text[n] == f"{intro}\n{body}" and text[20 + n] == intro
+        assert text[10 + n] == "\n".join([sentence(20), *[sentence(10, 3)] * 8])
+
+
 def test_tokens_equal_the_library_and_decode_back(spark):
     import sentencepiece
 
