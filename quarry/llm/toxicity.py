@@ -50,7 +50,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def savings(ordinary: bytes, toxic: bytes) -> Callable[[Column], Column]:
     """A column function: how much shorter windows get with the toxic dictionary."""
-    cut = re.compile(rb"(?s).{1,%d}(?= )" % WINDOW_BYTES)
+    # Up to a space, or in a longer run without one up to the end of a character.
+    cut = re.compile(rb"(?s).{1,%d}(?= )|.{%d,%d}(?![\x80-\xBF])" % (WINDOW_BYTES, WINDOW_BYTES - 3, WINDOW_BYTES))
 
     @F.pandas_udf("array<double>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

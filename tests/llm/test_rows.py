@@ -151,6 +151,15 @@ def test_toxicity_on_held_out_documents(labelled):
     assert right >= 0.95 * len(rows)
 
 
+def test_toxicity_counts_all_of_a_run_without_spaces(spark):
+    # Made-up insults, first within reach of a space and then far from any.
+    insults, filler = "glorpfacesnarkwit" * 3, "一二三四五六七八九十" * 20
+    measure = toxicity.savings(b" kind regards ", b" glorpface  snarkwit ")
+    rows = spark.createDataFrame([(0, filler), (1, insults + filler), (2, filler + insults)], "id long, text string")
+    best = [r.best for r in rows.select("id", measure("text")[10].alias("best")).orderBy("id").collect()]
+    assert best[0] <= 0 < min(best[1:])
+
+
 def test_toxicity_without_labels_or_text(spark, labelled):
     docs, labels = labelled
     assert toxicity.fit(docs, labels.limit(0))(docs, "text").where("toxicity <> 0").count() == 0
