@@ -129,6 +129,13 @@ def test_passages_stay_once(spark):
     assert rows == {0: f"{own[0]}\n{passage}", 1: own[1], 2: own[2], 3: f"{own[3]}\nThe end.", 4: "The end."}
 
 
+def test_short_repeated_paragraphs_and_wrapped_passages_stay_once(spark):
+    wrapped = "\n".join(" ".join(words(size, 70 + size)) for size in (5, 12, 15, 16, 19))
+    docs = frame(spark, [wrapped, f"{' '.join(words(30, 69))}\n{wrapped}"])
+    rows = {r.row.doc_id: r.text for r in passage_dedup.remove_repeated_passages(docs).collect()}
+    assert rows == {0: wrapped, 1: " ".join(words(30, 69))}
+
+
 def test_repeated_passages_match_a_plain_search(spark):
     passage, source = words(70, 8), random.Random(9)
     bodies = [words(120, 20 + k) for k in range(12)]
