@@ -18,10 +18,12 @@ from quarry.llm.expressions import bind
 ROUNDS = 8
 #: Days from FIRST_DAY in which dates are permuted: up to 2199-09-25.
 FIRST_DAY, DAY_ROWS, DAY_COLUMNS = "1800-01-01", 400, 365
+#: Steps to a day of the same kind, at most; more are needed with a probability below 1e-20.
+DAY_STEPS = 100
 
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![/.-]?\d)"
+DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[/.]\d{1,2}[/.]\d{4})(?![/.-]?\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
@@ -101,17 +103,43 @@ def _address(found: Column, key: str) -> Column:
     return bind(F.split(found, r"\.").cast("array<int>"), replace)
 
 
+def _permute_day(number: Column, key: str) -> Column:
+    """Another day, one-to-one; a day of the month above 12 stays above 12 and others stay below.
+
+    So a date that can only be read month first, or day first, becomes another
+    of its kind, and no two dates get the same text.  The permutation is
+    repeated until it meets such a day, after two steps on average.
+    """
+    def is_late(n: Column) -> Column:
+        return F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), n)) > 12
+
+    def step(state: Column, _: Column) -> Column:
+        mixed = feistel(F.floor(state["n"] / DAY_COLUMNS), state["n"] % DAY_COLUMNS, F.lit(DAY_ROWS), F.lit(DAY_COLUMNS), key)
+        new = bind(mixed, lambda m: (m["l"] * DAY_COLUMNS + m["r"]).cast("int"))
+        return F.when(state["done"], state).otherwise(
+            bind(new, lambda n: F.struct(n.alias("n"), (is_late(n) == is_late(number)).alias("done"))))
+
+    start = F.struct(number.alias("n"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(DAY_STEPS)), start, step, lambda end: end["n"])
+
+
 def _date(found: Column, key: str) -> Column:
+    """Dates with slashes are read day first, or month first where only that is a date, and written likewise."""
     iso = found.rlike("^[0-9]{4}")
-    mark = F.substring(found, 3, 1)
-    day = F.when(iso, F.try_to_date(found, "yyyy-MM-dd")).otherwise(
-        F.try_to_date(F.translate(found, "/", "."), "dd.MM.yyyy"))
+    mark = F.regexp_extract(found, "[/.]", 0)
+    short = found.rlike("(?:^|[/.])[0-9][/.]")
+    dotted = F.translate(found, "/", ".")
+    day_first = F.try_to_date(dotted, "d.M.yyyy")
+    month_first = ~iso & (mark == "/") & day_first.isNull()
+    day = F.when(iso, F.try_to_date(found, "yyyy-MM-dd")).when(month_first, F.try_to_date(dotted, "M.d.yyyy")).otherwise(day_first)
+
+    def write(new: Column) -> Column:
+        d, m = (F.when(short, F.date_format(new, part)).otherwise(F.date_format(new, part * 2)) for part in "dM")
+        return F.when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(F.concat(
+            F.when(month_first, m).otherwise(d), mark, F.when(month_first, d).otherwise(m), mark, F.date_format(new, "yyyy")))
 
     def replace(number: Column) -> Column:
-        mixed = feistel(F.floor(number / DAY_COLUMNS), number % DAY_COLUMNS, F.lit(DAY_ROWS), F.lit(DAY_COLUMNS), key)
-        new = bind(mixed, lambda m: F.date_add(F.lit(FIRST_DAY).cast("date"), (m["l"] * DAY_COLUMNS + m["r"]).cast("int")))
-        text = bind(new, lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).otherwise(
-            F.concat(F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy"))))
+        text = bind(F.date_add(F.lit(FIRST_DAY).cast("date"), _permute_day(number, key)), write)
         return F.when((number >= 0) & (number < DAY_ROWS * DAY_COLUMNS), text).otherwise(found)
 
     return bind(F.datediff(day, F.lit(FIRST_DAY).cast("date")), replace)

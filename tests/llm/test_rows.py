@@ -84,6 +84,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert all(text[i] != texts[i] for i in (0, 3, 6, 9, 10)) and all(text[i] == texts[i] for i in (2, 5, 8, 11, 12, 13))
 
 
+def test_pseudonyms_of_dates_keep_their_order_and_stay_different(spark):
+    # Invented dates, made up for this test.
+    days = [datetime.date(1990, 1, 1) + datetime.timedelta(k) for k in range(365)]
+    forms = [f"{d.month:02}/{d.day:02}/{d.year}" for d in days if d.day > 12] + [f"{d.day:02}/{d.month:02}/{d.year}" for d in days]
+    texts = [*forms, "12/25/1990", "25/12/1990", "1990-12-25", "5/4/1990", "05/04/1990", "13/13/1990", "12.25.1990"]
+    new = {r.doc_id: r.text for r in pseudonyms.pseudonymize(frame(spark, texts), "key").collect()}
+    text = [new[k] for k in range(len(texts))]
+    assert all(a != b for a, b in zip(texts[:-2], text, strict=False)) and text[-2:] == texts[-2:]
+    assert len(set(text[:len(forms)])) == len(forms)
+    american, european, iso, short, padded = text[len(forms):-2]
+    assert datetime.datetime.strptime(american, "%m/%d/%Y") == datetime.datetime.strptime(european, "%d/%m/%Y") == datetime.datetime.fromisoformat(iso)
+    assert short == "/".join(part.lstrip("0") for part in padded.split("/"))
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
