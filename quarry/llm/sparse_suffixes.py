@@ -4,9 +4,9 @@ A full suffix array of a corpus has one entry per word.  Here only suffixes at
 minimisers are kept: positions whose next words have the smallest hash of their
 neighbourhood.  The choice depends on the words alone, so a passage that two
 documents share has the same entry in both.  Entries whose words occur once are
-dropped, the others are sorted, each is compared with its neighbour and with the
-first that reads alike, and each match is extended left and right to its full
-length.
+dropped.  Around the others every passage of the least length gets a key of its
+own, is compared with the first that reads alike, and each match is extended left
+and right to its full length.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import save
@@ -31,34 +31,52 @@ PREFIX = 20
 BLOCK = 1 << 16
 
 
-def entries(text: str | None, min_words: int = MIN_WORDS, prefix: int = PREFIX) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser positions of a text, the hash of the words there, and hashes of the words around them.
+def rolled(marks: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` numbers in a row."""
+    hashes = np.zeros(len(marks) - size + 1, np.uint64)
+    for k in range(size):
+        hashes = hashes * MULTIPLIER + marks[k:k + len(hashes)]
+    return (hashes ^ hashes >> np.uint64(31)) * MULTIPLIER
 
-    Each column of the last is over ``2 * prefix`` words that begin at another
-    distance before the position (0 where the text doesn't reach so far).  Two
-    texts with ``min_words`` words in common agree in one of them.
-    """
-    before = np.array([*range(0, prefix, max(1, min_words - 2 * prefix)), prefix])
+
+def runs(at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First positions, lengths and keys of the runs of equal keys at positions in a row."""
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 1) | (keys[1:] != keys[:-1])))) if len(at) else np.zeros(0, np.int64)
+    return at[first], np.diff(np.append(first, len(at))), keys[first].view(np.int64)
+
+
+def entries(text: str | None, min_words: int = MIN_WORDS, prefix: int = PREFIX) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimiser positions of a text, as runs, with the hash of the ``prefix`` words there."""
     words = (text or "").split()
     if len(words) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, len(before)), np.int64)
-    marks = np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64)
-    hashes = np.zeros(len(words) - prefix + 1, np.uint64)
-    for k in range(prefix):
-        hashes = hashes * MULTIPLIER + marks[k:k + len(hashes)]
-    hashes = (hashes ^ hashes >> np.uint64(31)) * MULTIPLIER
+        return runs(np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    hashes = rolled(np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64), prefix)
     around = min_words - prefix + 1
     chosen = []
     for k in range(0, len(hashes) - around + 1, BLOCK):
         smallest = sliding_window_view(hashes[k:k + BLOCK + around - 1], around).argmin(axis=1)
         chosen.append(k + np.arange(len(smallest)) + smallest)
     chosen = np.unique(np.concatenate(chosen))
-    start = chosen[:, None] - before
-    inside = (start >= 0) & (start + prefix < len(hashes))
-    start = np.where(inside, start, 0)
-    wide = (hashes[start] ^ hashes[start] >> np.uint64(29)) * MULTIPLIER + hashes[np.where(inside, start + prefix, 0)]
-    wide = np.where(inside, wide + before.astype(np.uint64), np.uint64(0))
-    return chosen, hashes[chosen].view(np.int64), wide.view(np.int64)
+    return runs(chosen, hashes[chosen])
+
+
+def passages(text: str, spots: list[tuple[int, int]], min_words: int = MIN_WORDS,
+             prefix: int = PREFIX) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All passages of ``min_words`` words that hold an entry of ``spots`` (position, length of its run), as runs with their hash."""
+    words = text.split()
+    at, size = np.array(spots, np.int64).T
+    last = len(words) - min_words
+    edges = np.zeros(len(words) + 2, np.int64)
+    start, end = np.maximum(at - min_words + prefix, 0), np.minimum(at + size - 1, last) + 1
+    np.add.at(edges, start, 1)
+    np.add.at(edges, end, -1)
+    chosen = np.flatnonzero(np.cumsum(edges[:last + 1]))
+    np.add.at(edges, end, 1)
+    np.add.at(edges, end + min_words - 1, -1)
+    marks = np.zeros(len(words), np.uint64)
+    needed = np.flatnonzero(np.cumsum(edges[:len(words)]))
+    marks[needed] = [xxhash.xxh64_intdigest(words[k]) for k in needed]
+    return runs(chosen, rolled(marks, min_words)[chosen])
 
 
 def alike(left: np.ndarray, right: np.ndarray) -> int:
@@ -108,52 +126,56 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Documents are ordered by id, then by a hash of their text, so one copy of every
     passage has no span.  Null, empty and short texts have none.  Repeated rows
     (same id and text) count as one document and are treated alike.
-    A passage barely longer than ``min_words`` can be missed where still earlier
-    documents share only the ``2 * prefix`` words around its entries.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    wide = [f"wide{k}" for k in range(entries(None, min_words, prefix)[2].shape[1])]
+    schema = f"id {id_type}, doc bigint, at int, n int, key bigint"
+
+    def table(part: pd.DataFrame, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        sizes = [len(f[0]) for f in found]
+        at, n, key = (np.concatenate([f[k] for f in found]) for k in range(3))
+        return pd.DataFrame({"id": part["id"].repeat(sizes).to_numpy(), "doc": np.repeat(part["doc"].to_numpy(), sizes),
+                             "at": at, "n": n, "key": key})
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k in range(0, len(batch), 1000):
                 part = batch.iloc[k:k + 1000]
-                parts = [entries(text, min_words, prefix) for text in part["text"]]
-                sizes = [len(p[0]) for p in parts]
-                at, key, around = (np.concatenate([p[n] for p in parts]) for n in range(3))
-                yield pd.DataFrame({"id": part["id"].repeat(sizes).to_numpy(), "doc": np.repeat(part["doc"].to_numpy(), sizes),
-                                    "at": at, "key": key, **dict(zip(wide, around.T, strict=True))})
-
-    array = save(keyed.mapInPandas(suffixes, f"id {id_type}, doc bigint, at int, key bigint, "
-                                   + ", ".join(f"{name} bigint" for name in wide)), "suffixes")
-    repeated = array.groupBy("key").count().where("count > 1").select("key")
-    array = save(array.join(repeated, "key", "left_semi").select(
-        F.struct("id", "doc", "at").alias("place"), F.explode(F.array(*wide)).alias("key")).where("key <> 0"), "repeated")
-    firsts = array.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
-    # Ranges of the sorted array, not keys, are dealt to tasks, so that a frequent passage is spread over many.
-    # At the border of two ranges an entry has no neighbour, only the first one of its key.
-    ranges = array.join(firsts.drop("last"), "key").repartitionByRange("key", "place").withColumn("range", F.spark_partition_id())
-    before = F.lag(F.struct("key", "place")).over(Window.partitionBy("range").orderBy("key", "place"))
-    neighbours = ranges.select("place", "first", F.when(before["key"] == F.col("key"), before["place"]).alias("before"))
-    pairs = neighbours.select("place", F.explode(F.array("first", "before")).alias("other")).where("place.doc <> other.doc")
-    pairs = pairs.select(F.col("place").alias("x"), F.col("other").alias("y"))
-    seeds = save(pairs.groupBy(F.col("x.doc").alias("doc"), F.col("y.doc").alias("other")).agg(
-        F.collect_set(F.struct(F.col("x.at").alias("i"), F.col("y.at").alias("j"))).alias("seeds")), "seeds")
+                yield table(part, [entries(text, min_words, prefix) for text in part["text"]])
+
+    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k in range(0, len(batch), 100):
+                part = batch.iloc[k:k + 100]
+                yield table(part, [passages(text, [(s["at"], s["n"]) for s in spots], min_words, prefix)
+                                   for text, spots in zip(part["text"], part["spots"], strict=True)])
+
+    array = save(keyed.mapInPandas(suffixes, schema), "suffixes")
+    repeated = array.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a <> b").select("key")
+    spots = array.join(repeated, "key", "left_semi").groupBy("doc").agg(F.collect_set(F.struct("at", "n")).alias("spots"))
+    texts = save(keyed.dropDuplicates(["doc"]).join(spots, "doc"), "texts")
+    found = save(texts.select("id", "doc", "text", "spots").mapInPandas(candidates, schema).select(
+        F.struct("id", "doc", "at").alias("place"), "n", "key"), "passages")
+    firsts = found.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first.doc <> last.doc")
+    pairs = found.join(firsts.drop("last"), "key").where("place.doc <> first.doc")
+    seeds = save(pairs.groupBy(F.col("place.doc").alias("doc"), F.col("first.doc").alias("other")).agg(
+        F.collect_list(F.struct(F.col("place.at").alias("i"), "n", F.col("first.at").alias("j"))).alias("seeds")), "seeds")
+
+    def spread(found: list) -> list[tuple[int, int]]:
+        """Seeds so close that their passages cover each run."""
+        return [(i, s["j"]) for s in found for i in (*range(s["i"], s["i"] + s["n"] - 1, min_words), s["i"] + s["n"] - 1)]
 
     @F.pandas_udf("array<array<int>>")
     def matches(text: pd.Series, other: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series([extend(a.split(), b.split(), [(s["i"], s["j"]) for s in found], min_words)
+        return pd.Series([extend(a.split(), b.split(), spread(found), min_words)
                           for a, b, found in zip(text, other, seeds, strict=True)], dtype=object)
 
     @F.pandas_udf("array<array<int>>")
     def merge(spans: pd.Series) -> pd.Series:
         return spans.map(lambda found: union(found))
 
-    texts = keyed.select("doc", "text").join(
-        seeds.select(F.explode(F.array("doc", "other")).alias("doc")).distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-    texts = save(texts, "texts")
+    texts = texts.select("doc", "text")
     found = seeds.join(texts, "doc").join(texts.select(F.col("doc").alias("other"), F.col("text").alias("its")), "other").select(
         "doc", matches("text", "its", "seeds").alias("spans")).where("size(spans) > 0")
     spans = found.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans")).select("doc", merge("spans").alias("spans"))

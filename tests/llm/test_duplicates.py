@@ -136,6 +136,18 @@ def test_short_repeated_paragraphs_and_wrapped_passages_stay_once(spark):
     assert rows == {0: wrapped, 1: " ".join(words(30, 69))}
 
 
+def test_a_passage_is_found_behind_common_boilerplate(spark):
+    # In each set of six documents all have the same 45 words; two of them also share the five around those.
+    bodies = []
+    for n in range(8):
+        common, around = words(45, 1000 + n), words(5, 2000 + n)
+        for k in range(6):
+            inner = around[:2] + common + around[2:] if k in (2, 4) else common
+            bodies.append(words(60, 3000 + 10 * n + k) + inner + words(60, 4000 + 10 * n + k))
+    rows = sparse_suffixes.repeated_passages(frame(spark, [" ".join(b) for b in bodies])).collect()
+    assert {r.doc_id: r.n_repeated for r in rows} == {k: 50 if k % 6 == 4 else 0 for k in range(48)}
+
+
 def test_repeated_passages_match_a_plain_search(spark):
     passage, source = words(70, 8), random.Random(9)
     bodies = [words(120, 20 + k) for k in range(12)]
