@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text as X
 from quarry.plans import reviews as R
+from quarry.plans import sentiment
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -77,3 +78,9 @@ def test_balanced_sample_is_repeatable(spark, sf_dir):
     assert sorted(r.review_id for r in a.collect()) == sorted(r.review_id for r in b.collect())
     sizes = {r.overall: r["count"] for r in a.groupBy("overall").count().collect()}
     assert all(v == 50 for v in sizes.values())
+
+
+def test_classifiers_are_scored_on_every_test_review(spark, sf_dir):
+    found = sentiment.sweep(spark, sf_dir, n=20, forest_depths=(2,), boosting_rounds=())
+    clean = R.clean_lemma(R.label_job(spark, sf_dir)).where("sentiment_label is not null and review_id % 4 = 3")
+    assert found["test"].count() == clean.count() > 5 * 20
