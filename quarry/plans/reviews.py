@@ -23,6 +23,8 @@ from quarry.sources.tables import load
 
 CORPUS_TABLE = "review_corpus"
 SENTENCE_SPLIT = r"\."
+#: Parts in which the reviews of a rating are ranked before the best of all parts are.
+SAMPLE_BUCKETS = 64
 
 
 def _is_train(c: str = "review_id") -> Column:
@@ -59,11 +61,14 @@ def balanced_sample(corpus: DataFrame, n: int = 2000, seed: int = 42) -> DataFra
     """``min(n, class size)`` reviews of each rating, without replacement.
 
     Reviews are ordered within their class by a seeded hash of the id, so the
-    draw is repeatable and independent of partitioning; the per-class limit
-    lets Spark cut each class to ``n`` rows inside every partition before the
-    shuffle."""
-    w = Window.partitionBy("overall").orderBy(F.xxhash64(F.lit(seed), "review_id"), "review_id")
-    return corpus.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+    draw is repeatable and independent of partitioning.  Each class is first
+    cut to ``n`` rows within hashed buckets, so no task sorts a whole class."""
+    order = [F.xxhash64(F.lit(seed), "review_id"), F.col("review_id")]
+    kept = corpus.withColumn("_b", F.pmod(F.hash("review_id"), F.lit(SAMPLE_BUCKETS)))
+    for keys in (["overall", "_b"], ["overall"]):
+        w = Window.partitionBy(*keys).orderBy(*order)
+        kept = kept.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+    return kept.drop("_b")
 
 
 def balanced_sample_job(spark: SparkSession, base_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
@@ -115,7 +120,10 @@ def corpus_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _ranked_top(counts: DataFrame, key: str, k: int, partition: Sequence[str] = ()) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(F.col("count").desc(), F.col(key))
+    order = [F.col("count").desc(), F.col(key)]
+    if not partition:
+        counts = counts.orderBy(*order).limit(k)  # only these reach the single task that numbers them
+    w = Window.partitionBy(*partition).orderBy(*order)
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 

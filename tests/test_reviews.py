@@ -84,3 +84,18 @@ def test_classifiers_are_scored_on_every_test_review(spark, sf_dir):
     found = sentiment.sweep(spark, sf_dir, n=20, forest_depths=(2,), boosting_rounds=())
     clean = R.clean_lemma(R.label_job(spark, sf_dir)).where("sentiment_label is not null and review_id % 4 = 3")
     assert found["test"].count() == clean.count() > 5 * 20
+
+
+def test_ranking_is_cut_before_one_task_numbers_it(spark):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    counts = spark.range(5000).selectExpr("string(id) term", "id % 100 count")
+    top = R._ranked_top(counts, "term", 2000)
+    assert "TakeOrderedAndProject" in plan(top) and top.agg(F.count("*"), F.max("rank")).first() == (2000, 2000)
+    corpus = spark.range(9000).selectExpr("id review_id", "int(id % 2) overall")
+    sample = R.balanced_sample(corpus, 2000)
+    assert "hashpartitioning(overall" in plan(sample) and ", _b" in plan(sample)
+    ranked = corpus.orderBy(F.xxhash64(F.lit(42), "review_id"), "review_id")
+    expected = {r.review_id for k in (0, 1) for r in ranked.where(F.col("overall") == k).limit(2000).collect()}
+    assert {r.review_id for r in sample.collect()} == expected
