@@ -25,7 +25,8 @@ WITH RECURSIVE steps(prefix, step, applied, bit, letter, mask, kept, removed, re
          m.mask & (s.applied | f.bit) = 0,
          m.mask & f.bit <> 0 AND m.mask & s.applied = 0,
          m.mask & f.bit <> 0 AND m.mask & s.applied <> 0
-  FROM steps s JOIN {filters} f ON s.applied & f.bit = 0 JOIN {masks} m ON m.mask = s.mask
+  FROM steps s JOIN {masks} m ON m.mask = s.mask
+       LATERAL VIEW inline(filter(m.filters, unused -> unused.bit & s.applied = 0)) f AS letter, bit
 )
 SELECT *, factorial({n} - step) AS orders FROM steps WHERE step > 0
 """
@@ -61,9 +62,9 @@ def audit(cells: DataFrame, letters: str) -> DataFrame:
     spark, n = cells.sparkSession, len(letters)
     if not 1 <= n <= 7 or len(set(letters)) < n:
         raise ValueError("1 to 7 different letters name the filters")
-    filters = spark.createDataFrame([(letter, 1 << k) for k, letter in enumerate(letters)], "letter string, bit int")
-    steps = spark.sql(STEPS_SQL, masks=spark.range(1 << n).select(F.col("id").cast("int").alias("mask")),
-                      filters=filters, n=n)
+    filters = F.array(*(F.struct(F.lit(letter).alias("letter"), F.lit(1 << k).alias("bit")) for k, letter in enumerate(letters)))
+    masks = spark.range(1 << n).select(F.col("id").cast("int").alias("mask"), filters.alias("filters"))
+    steps = spark.sql(STEPS_SQL, masks=masks, n=n)
     return spark.sql(REPORT_SQL, cells=cells, steps=save(steps, "filter-steps"), n=n)
 
 
