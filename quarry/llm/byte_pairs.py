@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the rank files expect a text to be split.
@@ -30,9 +31,11 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Matches up to this many bytes are a leaf of the tree.
 LEAF = 16
 #: Matches that a worker remembers, and the length up to which it does.
-MEMORY, LONG_MATCH = 200_000, 40
+MEMORY, LONG_MATCH = 500_000, 40
 #: Matches, or tokens, that are turned into ids, or bytes, together.
 AT_ONCE = 1_000_000
+#: Texts that are returned together.
+ROWS_AT_ONCE = 200
 
 
 class BytePairs(dict):
@@ -43,6 +46,7 @@ class BytePairs(dict):
         self.ranks = ranks
         self.split = regex.compile(pattern)
         self.spelled = [b""] * (max(ranks.values(), default=-1) + 1)
+        self.written = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
         for token, rank in ranks.items():
             self.spelled[rank] = token
 
@@ -108,7 +112,7 @@ class BytePairs(dict):
         return self._joined(self.tokens(text[:half]), self.tokens(text[half:]))
 
     def __missing__(self, match: str) -> bytes:
-        ids = np.array([self.ranks[token] for token in self.tokens(match.encode())], np.int32).tobytes()
+        ids = b"".join(map(self.written.__getitem__, self.tokens(match.encode())))
         if len(match) <= LONG_MATCH:
             if len(self) >= MEMORY:
                 self.clear()
@@ -134,34 +138,32 @@ class BytePairs(dict):
         return level[0] if level else b""
 
 
-def codec(spark: SparkSession, rank_path: str | None = None, pattern: str = SPLIT_PATTERN):
-    """Column functions ``encode`` (text to ids) and ``decode`` (ids to bytes) for a rank file, by
-    default the one in the folder that TOKENIZER_DIR names.  The file's table goes to every worker."""
-    shared = spark.sparkContext.broadcast(
-        BytePairs.load(rank_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), pattern))
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.encode)
-
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(shared.value.decode)
-
-    return encode, decode
-
-
 def tokenize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_path: str | None = None,
              pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row per document: ``id_col``, ``tokens`` (ids, without special tokens) and ``decoded``,
     the bytes that the ids spell.
 
-    Null and empty texts have no tokens and decode to no bytes.  Repeated rows and
-    null ids stay; other input columns are not returned, so their names cannot clash.
+    The rank file is by default the one in the folder that TOKENIZER_DIR names; its table goes
+    to every worker.  Null and empty texts have no tokens and decode to no bytes.  Repeated rows
+    and null ids stay; other input columns are not returned, so their names cannot clash.
     """
-    encode, decode = codec(docs.sparkSession, rank_path, pattern)
-    return docs.select(F.col(id_col), encode(F.col(text_col)).alias("tokens")).select(
-        id_col, "tokens", decode("tokens").alias("decoded"))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        BytePairs.load(rank_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), pattern))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.slice(start, ROWS_AT_ONCE)
+                tokens = [pairs.encode(text.as_py()) for text in some.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), pa.array(tokens, pa.list_(pa.int32())), pa.array(map(pairs.decode, tokens), pa.binary())],
+                    names=["id", "tokens", "decoded"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = T.StructType([rows.schema["id"], T.StructField("tokens", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.BinaryType())])
+    return rows.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
