@@ -2,8 +2,8 @@
 
 Tokenizing, stop-word removal, number spelling and n-grams are expressed
 with Spark's array and regular-expression functions, so they run in the JVM
-per row; only vocabulary-sized tables (lexicons, fitted vocabularies) are
-joined, never gathered on the driver.
+per row.  Stop lists and lexicons, whose size is checked, become part of the
+expressions.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,9 @@ ASCII_PUNCTUATION = r"[!-/:-@\[-`{-~]"
 DOMAIN_STOP_WORDS = ["games", "gameplay", "playing", "enjoy", "purchase", "rent"]
 KEPT_NEGATIONS = ["no", "not"]
 
+#: Rows of a stop list or lexicon.
+MAX_LISTED_WORDS = 20_000
+
 # English number words: units and teens (0-19), then tens (20-90).
 UNITS = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten",
          "eleven", "twelve", "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen",
@@ -34,13 +36,12 @@ SCALES = [(10 ** 9, "billion"), (10 ** 6, "million"), (10 ** 3, "thousand")]
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters (U+00C0 to U+024F) whose Unicode decomposition is one
-    base letter plus combining marks, and those base letters; letters
-    without such a decomposition (ß, æ, ø, ...) are left out."""
+    """Every letter whose Unicode decomposition is a base letter plus
+    combining marks, and those base letters; letters without such a
+    decomposition (ß, æ, ø, ...) are left out."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
-        ch = chr(code)
-        base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
+    for ch in map(chr, range(0x00C0, 0x20000)):
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
@@ -50,11 +51,22 @@ def _accent_table() -> tuple[str, str]:
 ACCENTED, UNACCENTED = _accent_table()
 
 
-def english_stop_words(extra: Iterable[str] = DOMAIN_STOP_WORDS,
-                       keep: Iterable[str] = KEPT_NEGATIONS) -> list[str]:
-    """Spark's English stop list plus ``extra``, minus ``keep``."""
-    base = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return sorted((base | set(extra)) - set(keep))
+def stop_set(words: DataFrame, extra: Iterable[str] = DOMAIN_STOP_WORDS, keep: Iterable[str] = KEPT_NEGATIONS) -> list[str]:
+    """The ``word`` column of a stop list plus ``extra``, minus ``keep``."""
+    return sorted(({row.word for row in _bounded(words.select("word"))} | set(extra)) - set(keep))
+
+
+def lemma_map(lexicon: DataFrame) -> dict[str, str]:
+    """``form`` to ``lemma`` of a lexicon."""
+    return {row.form: row.lemma for row in _bounded(lexicon.select("form", "lemma"))}
+
+
+def _bounded(words: DataFrame) -> list:
+    """The rows of a word list, which becomes part of an expression and must be small for that."""
+    rows = words.limit(MAX_LISTED_WORDS + 1).collect()
+    if len(rows) > MAX_LISTED_WORDS:
+        raise ValueError(f"a word list may have {MAX_LISTED_WORDS} rows at most")
+    return rows
 
 
 def word_tokens(text: Column) -> Column:
@@ -69,8 +81,16 @@ def whitespace_words(text: Column) -> Column:
 
 def drop_words(tokens: Column, stop: Sequence[str]) -> Column:
     """Tokens not in ``stop``, order and repeats kept."""
-    stop_arr = F.array(*[F.lit(w) for w in sorted(set(stop))])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop_arr, t))
+    return F.filter(tokens, lambda t: ~t.isin(sorted(set(stop))))
+
+
+def lemmatize(tokens: Column, lemmas: dict[str, str]) -> Column:
+    """Tokens with each one that is a form replaced by its lemma."""
+    if not lemmas:
+        return tokens
+    pairs = F.create_map(*(F.lit(word) for pair in sorted(lemmas.items()) for word in pair))
+    # The set is hashed and the map is not, so only forms are looked up in the map.
+    return F.transform(tokens, lambda t: F.when(t.isin(sorted(lemmas)), F.element_at(pairs, t)).otherwise(t))
 
 
 def _below_hundred(r: Column) -> Column:
@@ -117,7 +137,8 @@ def spell_numbers(tokens: Column) -> Column:
 
 
 def strip_accents(text: Column) -> Column:
-    return F.translate(text, ACCENTED, UNACCENTED)
+    """Text without combining marks, whether they stand alone or in a letter."""
+    return F.translate(F.regexp_replace(text, r"\p{M}+", ""), ACCENTED, UNACCENTED)
 
 
 def ngrams(words: Column, n: int) -> Column:
@@ -138,37 +159,3 @@ def vocabulary_terms(text: Column) -> Column:
     tokens of two or more word characters."""
     toks = F.regexp_extract_all(strip_accents(F.lower(text)), F.lit(TERM_RUN), 0)
     return F.concat(toks, ngrams(toks, 2))
-
-
-def apply_lexicon(df: DataFrame, key: str, tokens: str, lexicon: DataFrame) -> DataFrame:
-    """Replace each token by its lemma when ``lexicon`` (form, lemma) has one.
-
-    Tokens are exploded with their positions, left-joined to the lexicon and
-    regrouped per document in position order; a document's tokens are bounded
-    by its length, and the lexicon is vocabulary-sized.
-    """
-    ex = df.select(key, F.posexplode_outer(tokens).alias("_pos", "_tok"))
-    lex = lexicon.select(F.col("form").alias("_tok"), F.col("lemma").alias("_lemma"))
-    mapped = ex.join(lex, ["_tok"], "left").select(
-        key, "_pos", F.coalesce("_lemma", "_tok").alias("_tok"))
-    regrouped = mapped.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_tok")))).alias("_s"))
-    out = regrouped.select(key, F.transform("_s", lambda s: s["_tok"]).alias(tokens))
-    return df.drop(tokens).join(out, [key], "inner")
-
-
-def plural_lexicon(tokens: DataFrame, col: str = "token") -> DataFrame:
-    """(form, lemma) pairs for plural nouns whose singular also occurs in
-    the corpus: '-ies' to '-y', '-es' after s, x, z, ch or sh, and '-s'
-    (not '-ss').  Built from the corpus's own distinct tokens."""
-    vocab = tokens.select(F.col(col).alias("w")).distinct()
-    w = F.col("w")
-    cand = vocab.select(w.alias("form"), F.explode(F.array(
-        F.when(w.rlike("..ies$"), F.concat(F.expr("substring(w, 1, length(w) - 3)"), F.lit("y"))),
-        F.when(w.rlike("..(s|x|z|ch|sh)es$"), F.expr("substring(w, 1, length(w) - 2)")),
-        F.when(w.rlike("..[^s]s$"), F.expr("substring(w, 1, length(w) - 1)")),
-    )).alias("lemma")).where(F.col("lemma").isNotNull())
-    known = vocab.select(F.col("w").alias("lemma"))
-    hits = cand.join(known, ["lemma"], "left_semi")
-    # One lemma per form: the longest candidate that occurs in the corpus.
-    return hits.groupBy("form").agg(F.min_by("lemma", -F.length("lemma")).alias("lemma"))

@@ -163,10 +163,14 @@ def top_ngrams_job(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame
 # -------------------------------------------------------------- cleaning
 
 
-def stop_words_job(spark: SparkSession, base_dir: str, stop: Sequence[str] | None = None) -> DataFrame:
-    stop = X.english_stop_words() if stop is None else stop
+def stop_set(spark: SparkSession, base_dir: str) -> list[str]:
+    """The stop words of the cleaning jobs."""
+    return X.stop_set(load(spark, base_dir, "stop_words"))
+
+
+def stop_words_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest(spark, base_dir).select(
-        "review_id", X.drop_words(X.word_tokens(F.col("review_text")), stop).alias("tokens"))
+        "review_id", X.drop_words(X.word_tokens(F.col("review_text")), stop_set(spark, base_dir)).alias("tokens"))
 
 
 def spell_numbers_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,10 +178,9 @@ def spell_numbers_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "review_id", X.spell_numbers(X.word_tokens(F.col("review_text"))).alias("tokens"))
 
 
-def clean_basic(corpus: DataFrame, stop: Sequence[str] | None = None) -> DataFrame:
+def clean_basic(corpus: DataFrame, stop: Sequence[str]) -> DataFrame:
     """Lower, cut at full stops, split on white space, strip ASCII
     punctuation, drop empty and stop words, spell numbers, rejoin."""
-    stop = X.english_stop_words() if stop is None else stop
     pieces = F.split(F.lower(F.col("review_text")), SENTENCE_SPLIT, -1)
     words = F.flatten(F.transform(pieces, lambda p: F.split(p, X.WHITESPACE)))
     stripped = F.transform(words, lambda w: F.regexp_replace(w, X.ASCII_PUNCTUATION, ""))
@@ -186,28 +189,20 @@ def clean_basic(corpus: DataFrame, stop: Sequence[str] | None = None) -> DataFra
 
 
 def clean_basic_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_basic(ingest(spark, base_dir))
+    return clean_basic(ingest(spark, base_dir), stop_set(spark, base_dir))
 
 
-def corpus_lexicon(corpus: DataFrame) -> DataFrame:
-    """Default noun lexicon: plural forms of the corpus mapped to singulars
-    that also occur in it."""
-    toks = corpus.select(F.explode(X.word_tokens(F.col("review_text"))).alias("token"))
-    return X.plural_lexicon(toks)
+def clean_lemma(labelled: DataFrame, stop: Sequence[str], lemmas: dict[str, str]) -> DataFrame:
+    """Word tokens, stop words dropped, forms replaced by their lemmas, numbers
+    spelled, joined with spaces; reviews left empty are dropped."""
+    tokens = X.lemmatize(X.drop_words(X.word_tokens(F.col("review_text")), stop), lemmas)
+    return labelled.select("review_id", "sentiment_label", F.array_join(X.spell_numbers(tokens), " ").alias("clean_text")).where(
+        F.col("clean_text") != "")
 
 
-def clean_lemma(labelled: DataFrame, stop: Sequence[str] | None = None,
-                lexicon: DataFrame | None = None) -> DataFrame:
-    """Word tokens, stop words dropped, lemmas from ``lexicon``, numbers
-    spelled, joined with spaces; reviews left empty are dropped."""
-    stop = X.english_stop_words() if stop is None else stop
-    lexicon = corpus_lexicon(labelled) if lexicon is None else lexicon
-    toks = labelled.select("review_id", "sentiment_label",
-                           X.drop_words(X.word_tokens(F.col("review_text")), stop).alias("tokens"))
-    lem = X.apply_lexicon(toks, "review_id", "tokens", lexicon)
-    out = lem.select("review_id", "sentiment_label",
-                     F.array_join(X.spell_numbers(F.col("tokens")), " ").alias("clean_text"))
-    return out.where(F.col("clean_text") != "")
+def cleaned(spark: SparkSession, base_dir: str, labelled: DataFrame) -> DataFrame:
+    """``clean_lemma`` with the stop list and the lexicon of a table folder."""
+    return clean_lemma(labelled, stop_set(spark, base_dir), X.lemma_map(load(spark, base_dir, "lemmas")))
 
 
 CLEAN_SCHEMA = T.StructType([
@@ -226,7 +221,7 @@ def csv_round_trip(df: DataFrame, spark: SparkSession, name: str, schema: T.Stru
 
 
 def clean_lemma_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return csv_round_trip(clean_lemma(label_job(spark, base_dir)), spark, "review_clean", CLEAN_SCHEMA)
+    return csv_round_trip(cleaned(spark, base_dir, label_job(spark, base_dir)), spark, "review_clean", CLEAN_SCHEMA)
 
 
 # ---------------------------------------------------------------- TF-IDF

@@ -8,6 +8,7 @@ without losing the written data.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,15 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/quarry-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_path(spark: SparkSession, name: str, source: str) -> str:
+    """The path below the shared folder where jobs over one ``source`` folder keep ``name``.
+
+    Unlike a work path it is the same in every run, so a later job finds what an
+    earlier one left: stream progress, fitted models, prepared data.
+    """
+    return f"{shared_dir(spark)}/quarry-kept/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at the shared folder so ``checkpoint()`` works."""
     sc = spark.sparkContext

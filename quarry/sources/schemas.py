@@ -103,3 +103,5 @@ EVENTS = _struct(
     ("props", _S),
 )
 EMBEDDINGS = _struct(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", _I))
+STOP_WORDS = _struct(("word", _S))
+LEMMAS = _struct(("form", _S), ("lemma", _S))

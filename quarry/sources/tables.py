@@ -31,6 +31,8 @@ SCHEMAS = {
     "lineitem": S.LINEITEM,
     "events": S.EVENTS,
     "embeddings": S.EMBEDDINGS,
+    "stop_words": S.STOP_WORDS,
+    "lemmas": S.LEMMAS,
 }
 
 # Natural keys: rows that agree on these columns are exact copies

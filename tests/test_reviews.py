@@ -82,7 +82,7 @@ def test_balanced_sample_is_repeatable(spark, sf_dir):
 
 def test_classifiers_are_scored_on_every_test_review(spark, sf_dir):
     found = sentiment.sweep(spark, sf_dir, n=20, forest_depths=(2,), boosting_rounds=())
-    clean = R.clean_lemma(R.label_job(spark, sf_dir)).where("sentiment_label is not null and review_id % 4 = 3")
+    clean = R.cleaned(spark, sf_dir, R.label_job(spark, sf_dir)).where("sentiment_label is not null and review_id % 4 = 3")
     assert found["test"].count() == clean.count() > 5 * 20
 
 
@@ -99,3 +99,33 @@ def test_ranking_is_cut_before_one_task_numbers_it(spark):
     ranked = corpus.orderBy(F.xxhash64(F.lit(42), "review_id"), "review_id")
     expected = {r.review_id for k in (0, 1) for r in ranked.where(F.col("overall") == k).limit(2000).collect()}
     assert {r.review_id for r in sample.collect()} == expected
+
+
+def _words(spark):
+    stop = X.stop_set(spark.createDataFrame([("the",), ("not",), ("a",)], "word string"))
+    return stop, X.lemma_map(spark.createDataFrame([("batteries", "battery"), ("leaves", "leaf"), ("as", "the")], "form string, lemma string"))
+
+
+def test_stop_words_come_from_the_list(spark):
+    stop, _ = _words(spark)
+    assert "games" in stop and "the" in stop and "not" not in stop and "very" not in stop
+
+
+def test_cleaning_uses_the_lexicon_once(spark):
+    stop, lemmas = _words(spark)
+    rows = [(1, 1, "Good batteries"), (2, 0, "good battery!"), (3, 1, "The leaves, 21 leaves as a gift"), (4, None, "the THE"), (5, 1, "")]
+    clean = R.clean_lemma(spark.createDataFrame(rows, "review_id long, sentiment_label int, review_text string"), stop, lemmas)
+    assert {r.review_id: r.clean_text for r in clean.collect()} == {
+        1: "good battery", 2: "good battery", 3: "leaf twenty-one leaf the gift"}
+
+
+def test_basic_cleaning_of_a_made_up_review(spark):
+    corpus = spark.createDataFrame([(1, 5, "Don't stop.It's 100 %\nGREAT,the best..."), (2, 1, "The. a")], "review_id long, overall int, review_text string")
+    found = {r.review_id: r.clean_text for r in R.clean_basic(corpus, _words(spark)[0]).collect()}
+    assert found == {1: "dont stop its one hundred great" + "the best", 2: ""}
+
+
+def test_accents_of_every_script_are_dropped(spark):
+    row = spark.createDataFrame([("Ça va\u0300 \u1ec7 \u0439 \u03ac \u1e69 ß ñ",)], "t string").select(
+        X.vocabulary_terms(F.col("t")).alias("terms"), X.strip_accents(F.col("t")).alias("t")).first()
+    assert row.t == "Ca va e \u0438 \u03b1 s ß n" and row.terms[:2] == ["ca", "va"]

@@ -37,6 +37,30 @@ def test_ingest_job_matches_batch_cleaning(spark, odd_dir):
     assert_same_rows(S.ingest_job(spark, odd_dir), duck(odd_dir), S.CLEAN_READINGS_SQL)
 
 
+def test_later_runs_read_only_new_files(spark, odd_dir):
+    readings = load(spark, odd_dir, "sensor_readings").distinct()
+    base = "file://" + tempfile.mkdtemp(prefix="sensor-test-")
+    landing = f"{base}/sensor_readings.parquet"
+    for part in range(3):  # each wave repeats half of the one before it
+        wave = readings.where(F.pmod("reading_id", F.lit(6)).between(2 * part - 1, 2 * part + 1))
+        wave.repartition(2).write.mode("append").parquet(landing)
+        known = duck(odd_dir)
+        known.execute(f"CREATE OR REPLACE VIEW sensor_readings AS SELECT * FROM '{landing[7:]}/*.parquet'")
+        assert_same_rows(S.daily_statistics_job(spark, base), known, S.DAILY_STATISTICS_SQL, digits=12)
+        assert_same_rows(S.ingest_job(spark, base), known, S.CLEAN_READINGS_SQL)
+    root = S.kept_path(spark, "sensor-days", base)
+    batches = spark.read.parquet(f"{root}/sums").select("batch").distinct().count()
+    S.daily_statistics_job(spark, base)
+    assert spark.read.parquet(f"{root}/sums").select("batch").distinct().count() == batches == 3
+
+
+def test_a_replayed_batch_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="sensor-test-")
+    for batch, attempt, rows in ((0, 5, 3), (0, 9, 4), (1, 7, 2)):
+        spark.range(rows).write.parquet(f"{root}/batch={batch}/attempt={attempt}")
+    assert read_output(spark, root).count() == 6
+
+
 def test_forecast_recovers_planted_trend(spark):
     # Made-up series: value = 10 + 0.5 t + (2 if the hour is even else -2).
     rows = []
