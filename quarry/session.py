@@ -9,9 +9,12 @@ without losing the written data.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,6 +47,22 @@ def kept_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{shared_dir(spark)}/quarry-kept/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}/{name}"
 
 
+def keep(spark: SparkSession, name: str, source: str, path: str) -> None:
+    """Note that ``path`` now holds ``name`` for a source folder."""
+    spark.createDataFrame([(time.time_ns(), path)], "kept_at long, path string").write.mode("append").parquet(
+        kept_path(spark, name, source))
+
+
+def kept(spark: SparkSession, name: str, source: str) -> str | None:
+    """The path that was last kept under ``name`` for a source folder, if any."""
+    try:
+        notes = spark.read.schema("kept_at long, path string").parquet(kept_path(spark, name, source))
+    except AnalysisException:  # nothing was kept so far
+        return None
+    last = notes.orderBy(F.desc("kept_at")).first()
+    return last and last.path
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at the shared folder so ``checkpoint()`` works."""
     sc = spark.sparkContext
