@@ -1,9 +1,8 @@
 """Ordinary least squares from cross-products computed by Spark.
 
-One aggregation produces the (p+1) x (p+1) cross-product matrix of the
-design (with intercept) and the products with the response; a second pass
-sums the squared residuals.  Only these small matrices leave the executors,
-so the fit scales with the number of rows at a fixed number of terms.
+One aggregation finds the means, a second the cross-products of the centred columns and a
+third the squared residuals.  Only these small matrices leave the executors, so the fit
+scales with the number of rows at a fixed number of terms.
 """
 
 from __future__ import annotations
@@ -17,56 +16,63 @@ from pyspark.sql import functions as F
 
 from quarry.operators import distributions as dist
 
+#: A column whose share of variance outside the earlier ones is below this depends on them.
+DEPENDENT = 1e-9
+
+
+def independent_columns(products: np.ndarray, means: np.ndarray, n: int) -> list[int]:
+    """Positions of the columns that do not depend linearly on a constant and the columns
+    before them, given the cross-products of the centred columns."""
+    kept: list[int] = []
+    spread = np.diag(products)
+    for j in range(len(products)):
+        if spread[j] <= n * (1e-12 * abs(means[j])) ** 2:
+            continue
+        scale = np.sqrt(spread[[*kept, j]])
+        part = products[np.ix_([*kept, j], [*kept, j])] / np.outer(scale, scale)
+        explained = part[-1, :-1] @ np.linalg.solve(part[:-1, :-1], part[:-1, -1]) if kept else 0.0
+        if 1 - explained > DEPENDENT:
+            kept.append(j)
+    return kept
+
 
 def least_squares(df: DataFrame, y: str, terms: Sequence[str]) -> dict:
     """Fit y = b0 + sum(b_j x_j) over rows complete in y and ``terms``.
 
-    Returns names (intercept first as '(Intercept)'), estimates, standard
-    errors, t values, two-sided p-values, n, r2 and adjusted r2.  Terms that
-    are linear combinations of others get NULL statistics.
+    Returns names (intercept first as '(Intercept)'), estimates, standard errors, t values,
+    two-sided p-values, n, r2 and adjusted r2.  A term that depends linearly on the intercept
+    and earlier terms has NULL statistics and no part in predictions; the others keep theirs.
+    Without residual degrees of freedom only the estimates are defined.
     """
-    names = ["(Intercept)"] + list(terms)
-    rows = df.select(F.col(y).cast("double").alias("_y"), *[F.col(t).cast("double").alias(t) for t in terms])
-    for c in ["_y", *terms]:
-        rows = rows.where(F.col(c).isNotNull())
-    cols = [F.lit(1.0)] + [F.col(t) for t in terms]
-    p = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("_y").alias("sy"), F.sum(F.col("_y") * F.col("_y")).alias("syy")]
-    for i in range(p):
-        aggs.append(F.sum(cols[i] * F.col("_y")).alias(f"b{i}"))
-        for j in range(i, p):
-            aggs.append(F.sum(cols[i] * cols[j]).alias(f"g{i}_{j}"))
-    r = rows.agg(*aggs).first()
-    n = int(r["n"])
-    G = np.zeros((p, p))
-    b = np.zeros(p)
-    for i in range(p):
-        b[i] = r[f"b{i}"] or 0.0
-        for j in range(i, p):
-            G[i, j] = G[j, i] = r[f"g{i}_{j}"] or 0.0
-    rank = np.linalg.matrix_rank(G) if n else 0
-    beta, *_ = np.linalg.lstsq(G, b, rcond=None) if n else (np.full(p, np.nan),)
-    fitted = sum((F.lit(float(beta[i])) * cols[i] for i in range(p)), F.lit(0.0))
-    sse = rows.agg(F.sum((F.col("_y") - fitted) ** 2).alias("sse")).first()["sse"] or 0.0
-    sst = (r["syy"] or 0.0) - (r["sy"] or 0.0) ** 2 / n if n else float("nan")
-    dof = n - p
-    full = rank == p and dof > 0
-    if full:
-        sigma2 = sse / dof
-        cov = sigma2 * np.linalg.inv(G)
-        se = np.sqrt(np.maximum(np.diag(cov), 0.0))
-    else:
-        se = np.full(p, np.nan)
-    out = []
-    for i, name in enumerate(names):
-        s_i = float(se[i])
-        t = float(beta[i]) / s_i if full and s_i > 0 else float("nan")
-        pv = dist.t_two_sided_p(t, dof) if not math.isnan(t) else float("nan")
-        out.append((name, float(beta[i]), _none(s_i), _none(t), _none(pv)))
-    r2 = 1 - sse / sst if sst and sst > 0 else float("nan")
-    adj = 1 - (1 - r2) * (n - 1) / dof if dof > 0 and not math.isnan(r2) else float("nan")
-    return {"table": out, "n": n, "r2": _none(r2), "r2adj": _none(adj), "coef": {t[0]: t[1] for t in out}}
+    rows = df.select(F.col(y).cast("double").alias("_y"), *[F.col(t).cast("double").alias(t) for t in terms]).dropna()
+    k = len(terms)
+    n, y_mean, *means = rows.agg(F.count("*"), F.avg("_y"), *[F.avg(t) for t in terms]).first()
+    if not n:
+        table = [(name, None, None, None, None) for name in ["(Intercept)", *terms]]
+        return {"table": table, "n": 0, "r2": None, "r2adj": None, "coef": {name: 0.0 for name, *_ in table}}
+    x = [F.col(t) - F.lit(m) for t, m in zip(terms, means)]
+    centred = F.col("_y") - F.lit(y_mean)
+    sst, *sums = rows.agg(F.sum(centred * centred), *[F.sum(a * centred) for a in x],
+                          *[F.sum(x[i] * x[j]) for i in range(k) for j in range(i, k)]).first()
+    with_y, products, means = np.array(sums[:k], float), np.zeros((k, k)), np.array(means, float)
+    products[np.triu_indices(k)] = sums[k:]
+    products += np.triu(products, 1).T
 
+    kept = independent_columns(products, means, n)
+    inverse = np.linalg.inv(products[np.ix_(kept, kept)])
+    slopes = inverse @ with_y[kept]
+    estimates = {"(Intercept)": float(y_mean - slopes @ means[kept])} | {terms[j]: float(b) for j, b in zip(kept, slopes)}
+    fitted = sum((F.lit(estimates[terms[j]]) * F.col(terms[j]) for j in kept), F.lit(estimates["(Intercept)"]))
+    sse = rows.agg(F.sum((F.col("_y") - fitted) ** 2)).first()[0]
+    dof = n - len(estimates)
+    spread = [1 / n + means[kept] @ inverse @ means[kept], *np.diag(inverse)]
 
-def _none(x: float):
-    return None if x is None or math.isnan(x) else x
+    table = []
+    errors = {name: math.sqrt(max(s, 0.0) * sse / dof) for name, s in zip(estimates, spread)} if dof > 0 else {}
+    for name in ["(Intercept)", *terms]:
+        error = errors.get(name)
+        t = estimates[name] / error if error else None
+        table.append((name, estimates.get(name), error, t, None if t is None else dist.t_two_sided_p(t, dof)))
+    r2 = 1 - sse / sst if sst > 0 else None
+    return {"table": table, "n": n, "r2": r2, "r2adj": 1 - (1 - r2) * (n - 1) / dof if dof > 0 and r2 is not None else None,
+            "coef": {name: estimates.get(name, 0.0) for name in ["(Intercept)", *terms]}}

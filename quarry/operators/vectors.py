@@ -40,8 +40,9 @@ def gram_matrix(vectors: DataFrame, col: str) -> DataFrame:
     parts = vectors.select(col).mapInPandas(partial, "i int, j int, value double, d int")
     g = parts.groupBy("i", "j").agg(F.sum("value").alias("value"), F.min("d").alias("dmin"),
                                     F.max("d").alias("dmax"))
-    return g.select("i", "j", "value", F.when(F.col("dmin") == F.col("dmax"), F.lit(True)).otherwise(
-        F.raise_error(F.lit("vectors of different lengths in the matrix"))).alias("_ok")).drop("_ok")
+    # The check is part of the value: Spark would remove a check whose column nobody reads.
+    return g.select("i", "j", F.when(F.col("dmin") == F.col("dmax"), F.col("value")).otherwise(
+        F.raise_error(F.lit("vectors of different lengths in the matrix")).cast("double")).alias("value"))
 
 
 def low_rank_summary(vectors: DataFrame, col: str, k: int = 8) -> DataFrame:

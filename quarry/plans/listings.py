@@ -9,8 +9,10 @@ fits a least-squares area model and uses it to fill the missing areas.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -255,35 +257,31 @@ def area_ols_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 BACKWARD_TERMS = AREA_COLUMNS + ["cluster"]
 
 
-def area_ols_backward_job(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
-    """Backward elimination: refit and drop the least significant term
-    (cluster counts by its best indicator) until every p is at most alpha."""
-    base = _with_clusters(spark, base_dir).where(_is_train() & F.col("square_meters").isNotNull()).cache()
-    terms = list(BACKWARD_TERMS)
-    rounds = 0
+def backward_elimination(base: DataFrame, terms: Sequence[str], alpha: float = 0.05) -> tuple[dict, int]:
+    """Refit square_meters and drop the least significant of ``terms`` until every
+    p-value is at most ``alpha``; returns the last fit and the number of fits.
+
+    ``cluster`` counts by its best indicator.  A term without a p-value ranks above
+    all others, and of equals the later one is dropped."""
+    terms, rounds = list(terms), 0
     while True:
         numeric = [t for t in terms if t != "cluster"]
-        rows = base
-        for t in terms:
-            rows = rows.where(F.col(t).isNotNull())
+        rows = base.dropna(subset=["square_meters", *terms])
         levels = [c for c in _cluster_levels(rows) if c != 1] if "cluster" in terms else []
-        fit = _fit_ols(rows, numeric, levels)
-        rounds += 1
-        pv = {n: p for n, _, _, _, p in fit["table"]}
-        term_p = {t: pv[t] for t in numeric}
+        fit, rounds = _fit_ols(rows, numeric, levels), rounds + 1
+        p = {name: value for name, *_, value in fit["table"]}
         if "cluster" in terms:
-            cps = [pv[f"cluster{c}"] for c in levels]
-            if cps:
-                term_p["cluster"] = min(cps)
-        if not term_p:
-            break
-        # A term without a p-value (aliased with others) goes first.
-        term_p = {t: (2.0 if p is None else p) for t, p in term_p.items()}
-        worst = max(term_p.values())
-        if worst <= alpha:
-            break
-        drop = [t for t in terms if t in term_p and term_p[t] == worst][-1]
-        terms.remove(drop)
+            p["cluster"] = min((p[f"cluster{c}"] for c in levels if p[f"cluster{c}"] is not None), default=None)
+        ranked = [(math.inf if p[t] is None else p[t], i) for i, t in enumerate(terms)]
+        if not ranked or max(ranked)[0] <= alpha:
+            return fit, rounds
+        del terms[max(ranked)[1]]
+
+
+def area_ols_backward_job(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Backward elimination of the floor-area predictors on the training listings."""
+    base = cut_lineage(_with_clusters(spark, base_dir).where(_is_train() & F.col("square_meters").isNotNull()))
+    fit, rounds = backward_elimination(base, BACKWARD_TERMS, alpha)
     return _coefficient_frame(spark, fit, {"rounds": rounds})
 
 
@@ -635,24 +633,39 @@ def kernel_density_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def correlations(df: DataFrame, columns: Sequence[str], threshold: float = 0.9) -> DataFrame:
-    """Pairwise-complete Pearson correlation of every pair of columns, in one
-    aggregation pass (co-moments per pair), flagging abs(r) > threshold."""
+    """Pairwise-complete Pearson correlation of every pair of columns, flagging abs(r) > threshold.
+
+    Each Arrow batch gives matrices of counts, sums and products, which Spark adds up, so
+    the pairs cost a few matrix products and not an expression each.  Columns are centred
+    first, as products of large values would lose the small differences."""
     cols = sorted(columns)
-    vals = df.select(*[present(c).alias(c) for c in cols])
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(F.col(a), F.col(b)).alias(f"n{i}"), F.regr_sxx(F.col(a), F.col(b)).alias(f"xx{i}"),
-                 F.regr_syy(F.col(a), F.col(b)).alias(f"yy{i}"), F.regr_sxy(F.col(a), F.col(b)).alias(f"xy{i}")]
-    wide = vals.agg(*aggs)
-    stack = F.explode(F.array(*[F.struct(
-        F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{i}").alias("n"), F.col(f"xx{i}").alias("sxx"),
-        F.col(f"yy{i}").alias("syy"), F.col(f"xy{i}").alias("sxy")) for i, (a, b) in enumerate(pairs)])).alias("s")
-    out = wide.select(stack).select("s.*")
-    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    out = out.select("a", "b", "n", r.alias("r"))
-    return out.withColumn("high", F.coalesce(F.abs("r") > threshold, F.lit(False)))
+    width = len(cols)
+    vals = df.select(*[present(c).cast("double").alias(c) for c in cols])
+    centre = np.array([m or 0.0 for m in vals.agg(*[F.avg(c) for c in cols]).first()])
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((4, width, width))
+        for batch in batches:
+            x = batch.to_numpy(float) - centre
+            known = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x)
+            # Over the rows where both columns are known: rows, sums of the first, of its squares, and products.
+            total += np.stack([known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x])
+        i, j = np.triu_indices(width, 1)
+        yield pd.DataFrame({"i": i, "j": j, "n": total[0][i, j], "sx": total[1][i, j], "sy": total[1][j, i],
+                            "sxx": total[2][i, j], "syy": total[2][j, i], "sxy": total[3][i, j]})
+
+    parts = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+    sums = vals.mapInPandas(summed, "i int, j int, " + ", ".join(f"{c} double" for c in parts)).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in parts])
+    name = F.lit(cols)
+    n, xx, yy = F.col("n"), F.expr("sxx - sx * sx / nullif(n, 0)"), F.expr("syy - sy * sy / nullif(n, 0)")
+    # A constant column leaves a remainder of rounding errors.
+    varied = (n >= 2) & (xx > 1e-12 * F.col("sxx")) & (yy > 1e-12 * F.col("syy"))
+    r = F.expr("sxy - sx * sy / nullif(n, 0)") / F.sqrt(xx * yy)
+    return sums.select(F.get(name, "i").alias("a"), F.get(name, "j").alias("b"), n.cast("long").alias("n"),
+                       F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r")).withColumn(
+        "high", F.coalesce(F.abs("r") > threshold, F.lit(False)))
 
 
 def correlations_job(spark: SparkSession, base_dir: str, threshold: float = 0.9) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.vectors import low_rank_summary
 from quarry.plans import reviews as R
 from quarry.plans import sensors as S
 from quarry.sources.tables import load
@@ -109,3 +110,10 @@ def test_similar_embeddings_brute_force(spark, sf_dir):
         sims.append((-(a @ b) / (np.linalg.norm(a) * np.linalg.norm(b)), r.vec_id))
     want = [v for _, v in sorted(sims)[:5]]
     assert [r.vec_id for r in got] == want
+
+
+def test_vectors_of_another_length_are_an_error(spark):
+    # Two partitions, so that each is sound by itself.
+    mixed = spark.createDataFrame([([1.0, 2.0],)], "v array<double>").union(spark.createDataFrame([([1.0, 2.0, 3.0],)], "v array<double>"))
+    with pytest.raises(Exception, match="different lengths"):
+        low_rank_summary(mixed, "v", 2).collect()
