@@ -39,7 +39,11 @@ def add_calendar_months(ts: Column, n: int) -> Column:
 
 def signed_hms(start: Column, end: Column) -> Column:
     """``end - start`` as ``[-]HH:MM:SS``; hours may exceed 24."""
-    secs = F.timestamp_diff("SECOND", start, end)
+    return seconds_hms(F.timestamp_diff("SECOND", start, end))
+
+
+def seconds_hms(secs: Column) -> Column:
+    """A number of seconds as ``[-]HH:MM:SS``."""
     a = F.abs(secs)
     body = F.format_string(
         "%02d:%02d:%02d", F.floor(a / 3600), F.floor((a % 3600) / 60), a % 60

@@ -13,7 +13,7 @@ tables and data-quality checks around them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import dates as D
@@ -392,6 +392,56 @@ def call_date_functions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return call_date_functions(load_distinct(spark, base_dir, "ivr_calls"))
 
 
+def call_time_functions(calls: DataFrame) -> DataFrame:
+    """Written dates and times, clock parts, shifts and durations of call times."""
+    t, day, hour = F.col("start_date"), F.dayofmonth("start_date"), F.hour("start_date")
+    minute, second = F.minute(t), F.second(t)
+    micros = F.expr("cast(extract(SECOND FROM start_date) * 1000000 AS long) % 1000000")
+    ending = F.when(day.between(11, 13), "th").when(day % 10 == 1, "st").when(day % 10 == 2, "nd").when(day % 10 == 3, "rd").otherwise("th")
+    step = F.make_dt_interval(F.lit(0), F.lit(3), F.lit(4), F.lit(2.000001))
+    return calls.select(
+        "ivr_id",
+        F.format_string("%02d/%02d/%04d", day, F.month(t), F.year(t)).alias("date_text"),
+        F.concat(day, ending, F.lit(" "), D.month_name(t), F.lit(" ,"), F.year(t)).alias("date_long"),
+        F.format_string("%02d:%02d:%02d", hour, minute, second).alias("time_24"),
+        F.format_string("%02d:%02d:%02d %s", (hour + 11) % 12 + 1, minute, second, F.when(hour < 12, "AM").otherwise("PM")).alias("time_12"),
+        F.format_string("%06d", micros).alias("micros"),
+        hour.alias("hour"), minute.alias("minute"), second.alias("second"),
+        (t + F.make_dt_interval(F.lit(0), F.lit(4))).alias("plus_4_hours"),
+        (t - F.make_dt_interval(F.lit(28))).alias("minus_4_weeks"),
+        D.add_calendar_months(t, 4).alias("plus_4_months"),
+        D.add_calendar_months(t, -48).alias("minus_4_years"),
+        (t + step).alias("plus_time"), (t - step).alias("minus_time"),
+        (hour * 3600 + minute * 60 + second).alias("day_seconds"),
+        D.seconds_hms(F.col("total_duration")).alias("duration_time"),
+        D.period_add(D.period(t), F.lit(6)).alias("period_plus_6"))
+
+
+def call_time_functions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return call_time_functions(load_distinct(spark, base_dir, "ivr_calls"))
+
+
+# ------------------------------------------------------------ module paths
+
+
+def module_paths(calls: DataFrame, modules: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent sequences of modules per routing group, and the share of the
+    group's calls that take them.  Repeated rows count once; of equally frequent paths the
+    one that sorts first, name by name, ranks higher."""
+    steps = modules.groupBy("ivr_id").agg(F.array_sort(F.collect_set(F.struct("module_sequence", "module_name"))).alias("steps"))
+    groups = calls.groupBy("ivr_id").agg(F.any_value(vdn_aggregation(F.col("vdn_label"))).alias("vdn_aggregation"))
+    paths = groups.join(steps, "ivr_id").groupBy("vdn_aggregation", F.col("steps.module_name").alias("path")).agg(
+        F.count("*").alias("calls"))
+    total = paths.groupBy("vdn_aggregation").agg(F.sum("calls").alias("total"))
+    first = Window.partitionBy("vdn_aggregation").orderBy(F.desc("calls"), "path")
+    return paths.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k).join(total, "vdn_aggregation").select(
+        "vdn_aggregation", "rank", "path", "calls", (F.col("calls") / F.col("total")).alias("share"))
+
+
+def module_paths_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return module_paths(load(spark, base_dir, "ivr_calls"), load(spark, base_dir, "ivr_modules"), k)
+
+
 # ------------------------------------------------------------ jobs by table
 
 

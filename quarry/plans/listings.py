@@ -296,6 +296,20 @@ def _prediction(fit: dict) -> Column:
             + F.lit(coef["bedrooms"]) * F.col("bedrooms") + cluster_term)
 
 
+def area_unit_effect_job(spark: SparkSession, base_dir: str, bathrooms: float = 1, bedrooms: float = 3,
+                         cluster: int = 1) -> DataFrame:
+    """What one more bathroom or bedroom adds to the predicted area of a flat;
+    unknown when the training rows do not determine every coefficient."""
+    fit = fit_area_model(spark, base_dir)
+    known = all(estimate is not None for _, estimate, *_ in fit["table"])
+    flat = spark.createDataFrame([("bathrooms",), ("bedrooms",)], "predictor string").withColumns(
+        {"bathrooms": F.lit(float(bathrooms)), "bedrooms": F.lit(float(bedrooms)), "cluster": F.lit(cluster)})
+    area = F.when(F.lit(known), _prediction(fit))
+    larger = flat.withColumn("base_area", area).withColumns(
+        {name: F.col(name) + (F.col("predictor") == name).cast("int") for name in ("bathrooms", "bedrooms")})
+    return larger.select("predictor", "base_area", area.alias("area_plus_one"), (area - F.col("base_area")).alias("effect"))
+
+
 def area_impute_job(spark: SparkSession, base_dir: str) -> DataFrame:
     fit = fit_area_model(spark, base_dir)
     rows = _with_clusters(spark, base_dir).withColumn("predicted", _prediction(fit))

@@ -10,7 +10,8 @@ from quarry.operators.vectors import low_rank_summary
 from quarry.plans import reviews as R
 from quarry.plans import sensors as S
 from quarry.sources.tables import load
-from quarry.streaming.sensors import read_output, run_ingestion
+from quarry.streaming.batches import read_batches
+from quarry.streaming.sensors import run_ingestion
 from tests.conftest import assert_same_rows, duck
 
 
@@ -27,9 +28,9 @@ def test_ingestion_survives_restart(spark, odd_dir):
     run_ingestion(spark, f"{landing}/*", f"{root}/out", f"{root}/bad", f"{root}/ckpt")
     # A third run with nothing new must not change the result.
     run_ingestion(spark, f"{landing}/*", f"{root}/out", f"{root}/bad", f"{root}/ckpt")
-    out = read_output(spark, f"{root}/out")
+    out = read_batches(spark, f"{root}/out")
     assert_same_rows(out, duck(odd_dir), S.CLEAN_READINGS_SQL)
-    bad = read_output(spark, f"{root}/bad")
+    bad = read_batches(spark, f"{root}/bad")
     assert bad.count() == bad.select("reading_id").distinct().count()
     assert bad.join(out, ["reading_id"], "left_semi").count() == 0
 
@@ -59,7 +60,7 @@ def test_a_replayed_batch_counts_once(spark):
     root = tempfile.mkdtemp(prefix="sensor-test-")
     for batch, attempt, rows in ((0, 5, 3), (0, 9, 4), (1, 7, 2)):
         spark.range(rows).write.parquet(f"{root}/batch={batch}/attempt={attempt}")
-    assert read_output(spark, root).count() == 6
+    assert read_batches(spark, root).count() == 6
 
 
 def test_forecast_recovers_planted_trend(spark):
