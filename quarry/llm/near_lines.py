@@ -199,7 +199,8 @@ def remove_repeated(docs: DataFrame, shingles: Shingles, id_col: str, text_col:
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"),
                        F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
     lines = rows.where("text is not null").select("id", "mark", F.posexplode(split_lines(F.col("text"))).alias("n", "text"))
-    lines = lines.where(F.size(F.split(F.trim("text"), r"\s+")) >= shingles.min_words).where(F.trim("text") != "")
+    words = F.filter(F.split("text", r"\s+"), lambda word: word != "")
+    lines = lines.where(F.size(words) >= max(shingles.min_words, 1))
     lines = lines.select("id", "mark", "n", "text", F.xxhash64("text").alias("line"))
     groups = near_groups(rows, lines, shingles)
     places = lines.select("line", F.struct("id", "mark", "n").alias("place"))

@@ -121,6 +121,12 @@ def test_a_link_into_a_component_that_outgrows_the_largest_is_found(spark):
     assert len(groups) == 10 and len({r.component for r in groups}) == 1
 
 
+def test_blank_lines_with_carriage_returns_stay(spark):
+    text = "First line of a letter.\r\n\r\nSecond line of it.\r\n\t\r\nThird and last line."
+    docs = spark.createDataFrame([(1, text), (2, "\r\n\r\nAnother text altogether, not a letter.")], "doc_id long, text string")
+    assert {r.row.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {r.doc_id: r.text for r in docs.collect()}
+
+
 def test_passages_stay_once(spark):
     passage, own = " ".join(words(60, 7)), [" ".join(words(30, 10 + k)) for k in range(4)]
     changed = passage.replace(passage.split()[30], "changed", 1)
