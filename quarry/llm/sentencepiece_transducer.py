@@ -23,9 +23,10 @@ from dataclasses import dataclass
 from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -33,8 +34,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 MEMORY = 200_000
 #: Longer units are not remembered.
 LONG_UNIT = 40
-#: Texts whose units are encoded together.
-TEXTS_AT_ONCE = 1000
+#: Texts whose units are encoded, and returned, together.
+TEXTS_AT_ONCE = 200
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
@@ -181,38 +182,32 @@ def _transducer(shared) -> Transducer:
     return _compiled[id(shared.value)]
 
 
-def codec(spark: SparkSession, model_path: str | None = None):
-    """Column functions ``encode`` (text to ids) and ``decode`` (ids to text) for a model file,
-    by default the one in the folder that TOKENIZER_DIR names."""
-    shared = spark.sparkContext.broadcast(
-        Vocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        transducer, found = _transducer(shared), []
-        for k in range(0, len(texts), TEXTS_AT_ONCE):
-            found += transducer.encode(texts.iloc[k:k + TEXTS_AT_ONCE])
-        return pd.Series(found, index=texts.index, dtype=object)
-
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(_transducer(shared).decode)
-
-    return encode, decode
-
-
 def tokenize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              model_path: str | None = None) -> DataFrame:
     """One row per document: ``id_col``, ``tokens``, ``n_tokens`` and ``decoded``, the text that the
     tokens spell.
 
-    Null and empty texts have no tokens and decode to an empty text.  Repeated
-    rows stay; other input columns are not returned.
+    The model file is by default the one in the folder that TOKENIZER_DIR names.  Null and empty
+    texts have no tokens and decode to an empty text.  Repeated rows stay; other input columns are
+    not returned.
     """
-    encode, decode = codec(docs.sparkSession, model_path)
-    text: Column = F.col(text_col)
-    return docs.select(F.col(id_col), encode(text).alias("tokens")).select(
-        id_col, "tokens", F.size("tokens").alias("n_tokens"), decode("tokens").alias("decoded"))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        Vocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = _transducer(shared)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                tokens = transducer.encode(some.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), pa.array(tokens, pa.list_(pa.int32())), pa.array(map(len, tokens), pa.int32()),
+                     pa.array(map(transducer.decode, tokens), pa.string())], names=["id", "tokens", "n_tokens", "decoded"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = T.StructType([rows.schema["id"], T.StructField("tokens", T.ArrayType(T.IntegerType())),
+                           T.StructField("n_tokens", T.IntegerType()), T.StructField("decoded", T.StringType())])
+    return rows.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
