@@ -81,9 +81,27 @@ def test_balanced_sample_is_repeatable(spark, sf_dir):
 
 
 def test_classifiers_are_scored_on_every_test_review(spark, sf_dir):
-    found = sentiment.sweep(spark, sf_dir, n=20, forest_depths=(2,), boosting_rounds=())
+    found, _, _ = sentiment.sweep(spark, sf_dir, n=20, forest_depths=(2,), boosting_rounds=(5, 10))
     clean = R.cleaned(spark, sf_dir, R.label_job(spark, sf_dir)).where("sentiment_label is not null and review_id % 4 = 3")
-    assert found["test"].count() == clean.count() > 5 * 20
+    assert [(c.name, c.setting) for c in found] == [("forest", 2), ("boosting", 5), ("boosting", 10)]
+    for candidate in found:
+        assert candidate.predictions.where("review_id % 4 = 3").count() == clean.count() > 5 * 20
+
+
+def test_scoring_loads_the_kept_model_and_trains_nothing(spark, sf_dir, monkeypatch):
+    sweep = sentiment.sweep
+    monkeypatch.setattr(sentiment, "sweep", lambda *args, **more: sweep(*args, n=40, forest_depths=(3,), boosting_rounds=(5,), **more))
+    report = sentiment.study_job(spark, sf_dir)
+    assert {(r.model, r.row) for r in report.collect()} == {
+        (m, r) for m in ("forest", "boosting") for r in ("0", "1", "accuracy", "macro avg", "weighted avg")}
+
+    def refuse(*_, **__):
+        raise AssertionError("the scoring job must not train")
+
+    monkeypatch.setattr(sentiment, "sweep", refuse)
+    first = {r.review_id: (r.probability, r.prediction) for r in sentiment.batch_scoring_job(spark, sf_dir, "scores_a").collect()}
+    again = {r.review_id: (r.probability, r.prediction) for r in sentiment.batch_scoring_job(spark, sf_dir, "scores_b").collect()}
+    assert first == again and len(first) == R.ingest(spark, sf_dir).count()
 
 
 def test_ranking_is_cut_before_one_task_numbers_it(spark):
