@@ -99,3 +99,12 @@ def test_gradient_descent_matches_row_loop(spark, sf_dir):
         w0, w1 = w0 - 0.01 * 2 * e.mean(), w1 - 0.01 * 2 * (e * x).mean()
     last = L.gradient_descent_job(spark, sf_dir).orderBy("step").collect()[-1]
     assert math.isclose(last.w0, w0, rel_tol=1e-9) and math.isclose(last.w1, w1, rel_tol=1e-9)
+
+
+def test_silhouette_is_zero_between_equally_near_clusters(spark):
+    # x is at no distance from its own cluster and from the other, which are apart by y and z.
+    apart = {("x", "y"): 0.0, ("x", "z"): 0.0, ("y", "z"): 0.9}
+    distances = spark.createDataFrame([(*pair, d) for (a, b), d in apart.items() for pair in ((a, b), (b, a))], "a string, b string, distance double")
+    clusters = spark.createDataFrame([("x", 1), ("y", 1), ("z", 2)], "item string, cluster int")
+    found = {r.neighbourhood: (r.a, r.b, r.silhouette) for r in L.silhouette(distances, clusters).collect()}
+    assert found == {"x": (0.0, 0.0, 0.0), "y": (0.0, 0.9, 1.0), "z": (None, 0.45, 0.0)}
