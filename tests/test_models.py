@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from quarry.operators.bagged import fit_forests
 from quarry.operators.boosting import fit, fit_models, staged_scores
 from quarry.operators.forests import by_depth
 from quarry.operators.linear import least_squares
@@ -66,6 +67,25 @@ def test_forest_at_full_depth_predicts_as_spark_does(spark):
     assert errors[0] > errors[1] > errors[2]
 
 
+def test_forests_learn_and_hold_their_shallower_ones(spark):
+    x, y = rows(900)
+    high = (y > np.median(y)).astype(float)
+    frame = spark.createDataFrame([(k % 3, *map(float, r), float(t), float(h), float(1 - h)) for k, (r, t, h) in enumerate(zip(x, y, high))],
+                                  "fold int, a double, b double, c double, d double, e double, y double, high double, low double")
+    deep, shallow = (fit_forests(frame.repartition(parts), "abcde", ["y"], 3, 25, depth, 3) for parts, depth in ((1, 9), (5, 4)))
+    assert len(deep) == 4
+    for fold in range(3):
+        unseen = np.arange(900) % 3 == fold
+        found = deep[fold].means(x[unseen], [0, 4, 9])[:, :, 0]
+        assert np.allclose(found[:, 1], shallow[fold].means(x[unseen], [4])[:, 0, 0])
+        error = ((y[unseen, None] - found) ** 2).mean(0) / y[unseen].var()
+        assert error[2] < error[1] < 0.2 < error[0]
+    shares = deep[-1].importances(9)
+    assert shares.sum() == pytest.approx(1) and shares[:2].sum() > 0.7 and shares[4] == shares.min()
+    classes = fit_forests(frame, "abcde", ["high", "low"], 0, 25, 6, 3)[0].means(x, [6])[:, 0]
+    assert np.allclose(classes.sum(1), 1) and ((classes[:, 0] > 0.5) == (high > 0)).mean() > 0.9
+
+
 def test_only_the_dependent_term_loses_its_statistics(spark):
     x, y = rows(200)
     x[:, 0] += 1000  # far from zero, as latitudes and years are
