@@ -1,5 +1,8 @@
 """Review text jobs: reference SQL and hand-made cases."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +150,23 @@ def test_accents_of_every_script_are_dropped(spark):
     row = spark.createDataFrame([("Ça va\u0300 \u1ec7 \u0439 \u03ac \u1e69 ß ñ",)], "t string").select(
         X.vocabulary_terms(F.col("t")).alias("terms"), X.strip_accents(F.col("t")).alias("t")).first()
     assert row.t == "Ca va e \u0438 \u03b1 s ß n" and row.terms[:2] == ["ca", "va"]
+
+
+def test_word_vectors_follow_contexts_and_not_the_number_of_copies(spark):
+    # Made-up texts: warm and hot stand beside the same words, cold and chilly beside others.
+    pick = random.Random(3)
+    texts = [" ".join(pick.choice(words) for words in (around, middle, around)) for _ in range(400) for around, middle in (
+        (("sun", "sand", "beach", "sea"), ("warm", "hot")), (("snow", "ice", "wind", "frost"), ("cold", "chilly")))]
+    clean = spark.createDataFrame([(text,) for text in [*texts, "", "rare words", None]], "clean_text string")
+    once, thrice = ({r.word: r for r in R.fit_word_vectors(some, size=50, epochs=10).collect()}
+                    for some in (clean.repartition(5), clean.unionByName(clean).unionByName(clean)))
+    assert set(once) == set(thrice) == {"warm", "hot", "cold", "chilly", "sun", "sand", "beach", "sea", "snow", "ice", "wind", "frost"}
+    assert all(thrice[w]["count"] == 3 * once[w]["count"] == 3 * sum(w in t.split() for t in texts) for w in ("warm", "cold"))
+    assert all(np.allclose(once[w].vector, thrice[w].vector, atol=1e-3) for w in once)
+
+    def cosine(a, b):
+        a, b = np.array(once[a].vector), np.array(once[b].vector)
+        return a @ b / np.sqrt(a @ a * (b @ b))
+
+    for one, other in (("warm", "hot"), ("cold", "chilly")):
+        assert cosine(one, other) > 0.5 + max(cosine(one, w) for w in ("cold", "chilly", "warm", "hot") if w not in (one, other))
