@@ -108,3 +108,10 @@ def test_silhouette_is_zero_between_equally_near_clusters(spark):
     clusters = spark.createDataFrame([("x", 1), ("y", 1), ("z", 2)], "item string, cluster int")
     found = {r.neighbourhood: (r.a, r.b, r.silhouette) for r in L.silhouette(distances, clusters).collect()}
     assert found == {"x": (0.0, 0.0, 0.0), "y": (0.0, 0.9, 1.0), "z": (None, 0.45, 0.0)}
+
+
+def test_neighbourhoods_are_clustered_once_for_fit_and_prediction(spark, sf_dir, monkeypatch):
+    calls, clusters = [], L.neighbourhood_clusters
+    monkeypatch.setattr(L, "neighbourhood_clusters", lambda *given: calls.append(given) or clusters(*given))
+    L.area_model_evaluation_job(spark, sf_dir)
+    assert len(calls) == 1
