@@ -106,6 +106,16 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {frozenset(g) for g in found.values()} == {g for g in groups if len(g) > 1}
 
 
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    source, base, compared = random.Random(14), words(80, 15), []
+    texts = [" ".join("".join(source.choices("qxyz", k=6)) if k in changed else word for k, word in enumerate(base))
+             for changed in (set(source.sample(range(80), 8)) for _ in range(200))]
+    plain = near_lines._similar
+    monkeypatch.setattr(near_lines, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
+    assert line_dedup.remove_repeated_lines(frame(spark, texts)).where("text <> ''").count() == 200
+    assert 100 < sum(compared) < 10 * len(texts)
+
+
 def test_a_link_into_a_component_that_outgrows_the_largest_is_found(spark):
     # Twelve lines of one bucket, in the order of their hashes; only 3-5 joins 1 to 4 with 5 to 10.
     links = [(1, 2), (2, 3), (3, 4), (5, 6), (6, 7), (8, 9), (9, 10), (6, 9), (3, 5), (11, 11), (12, 12)]
