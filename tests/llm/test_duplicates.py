@@ -182,6 +182,22 @@ def test_repeated_passages_match_a_plain_search(spark):
         assert covered == hit
 
 
+def test_passages_are_shuffled_once_to_find_their_first_place(spark, monkeypatch, capsys):
+    plain = sparse_suffixes.save
+
+    def explained(df, name):
+        if name == "seeds":
+            df.collect()
+            df.explain()
+        return plain(df, name)
+
+    monkeypatch.setattr(sparse_suffixes, "save", explained)
+    passage = words(60, 90)
+    docs = frame(spark, [" ".join(passage + words(20, 91 + k)) for k in range(3)])
+    assert [r.n_repeated for r in sparse_suffixes.repeated_passages(docs).orderBy("doc_id").collect()] == [0, 60, 60]
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_a_word_repeated_many_times_is_one_passage(spark):
     own = [words(60, 40 + k) for k in range(3)]
     texts = [own[0] + ["so"] * 3000, ["so"] * 20000 + own[1], own[2] + ["so"] * 49]
