@@ -116,6 +116,18 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert 100 < sum(compared) < 10 * len(texts)
 
 
+def test_copies_just_below_the_limit_are_not_all_compared(spark, monkeypatch):
+    source, base, compared = random.Random(16), words(100, 17), []
+    texts = [" ".join("".join(source.choices("qxyz", k=6)) if k in changed else word for k, word in enumerate(base))
+             for changed in (set(source.sample(range(100), 5)) for _ in range(150))]
+    plain = near_lines._similar
+    monkeypatch.setattr(near_lines, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or plain(pairs, *rest))
+    kept = line_dedup.remove_repeated_lines(frame(spark, texts)).where("text <> ''").count()
+    assert sum(compared) < 10 * len(texts)
+    monkeypatch.setattr(near_lines, "MANY", 1)  # all lines meet by their rarest shingles
+    assert line_dedup.remove_repeated_lines(frame(spark, texts)).where("text <> ''").count() == kept
+
+
 def test_a_link_into_a_component_that_outgrows_the_largest_is_found(spark):
     # Twelve lines of one bucket, in the order of their hashes; only 3-5 joins 1 to 4 with 5 to 10.
     links = [(1, 2), (2, 3), (3, 4), (5, 6), (6, 7), (8, 9), (9, 10), (6, 9), (3, 5), (11, 11), (12, 12)]
