@@ -157,6 +157,14 @@ def test_passages_stay_once(spark):
     assert rows == {0: f"{own[0]}\n{passage}", 1: own[1], 2: own[2], 3: f"{own[3]}\nThe end.", 4: "The end."}
 
 
+def test_passages_inside_paragraphs_stay_once(spark):
+    passage, own = " ".join(words(60, 80)), [" ".join(words(90, 81 + k)) for k in range(5)]
+    docs = frame(spark, [f"{own[0]} {passage} {own[1]}", f"{own[2]}  {passage}\n{own[3]}", f"{passage} {own[4]}", None, ""])
+    rows = {r.row.doc_id: r for r in passage_dedup.remove_repeated_passages(docs.union(docs.limit(1))).collect()}
+    assert [rows[k].text for k in range(5)] == [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{own[3]}", own[4], None, ""]
+    assert [rows[k].n_repeated for k in range(5)] == [0, 60, 60, 0, 0]
+
+
 def test_short_repeated_paragraphs_and_wrapped_passages_stay_once(spark):
     wrapped = "\n".join(" ".join(words(size, 70 + size)) for size in (5, 12, 15, 16, 19))
     docs = frame(spark, [wrapped, f"{' '.join(words(30, 69))}\n{wrapped}"])
